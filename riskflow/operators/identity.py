@@ -31,30 +31,78 @@ def _missing_ids() -> Column:
     return count_true([F.col(c).isNull() for c in cfg.ID_NUMERIC_COLS])
 
 
-def session_aggregate_exprs() -> list[Column]:
-    """The 18 aggregate expressions of :func:`aggregate_sessions`, over conformed sessions."""
-    n_ids = len(cfg.ID_NUMERIC_COLS)
+def session_state_exprs() -> list[Column]:
+    """Mergeable per-transaction state: counts, sums and distinct-value sets.
+
+    Every column combines across increments by summing (or set union), which
+    is what lets a stored aggregate absorb new session rows without rereading
+    old ones.
+    """
     exprs = [
-        F.count(F.lit(1)).alias("session_count"),
-        F.size(F.collect_set("DeviceType")).cast("bigint").alias("devicetype_unique_count"),
-        F.avg(F.col("DeviceType").isNull().cast("double")).alias("devicetype_missing_rate"),
-        F.size(F.collect_set("DeviceInfo")).cast("bigint").alias("deviceinfo_unique_count"),
-        F.avg(F.col("DeviceInfo").isNull().cast("double")).alias("deviceinfo_missing_rate"),
-        F.avg(_missing_ids() / F.lit(float(n_ids))).alias("id_numeric_missing_rate"),
-        F.avg((F.lit(n_ids) - _missing_ids()).cast("double")).alias("id_numeric_present_count"),
+        F.count(F.lit(1)).alias("st_rows"),
+        F.collect_set("DeviceType").alias("st_device_types"),
+        F.count(F.when(F.col("DeviceType").isNull(), 1)).alias("st_device_type_nulls"),
+        F.collect_set("DeviceInfo").alias("st_device_infos"),
+        F.count(F.when(F.col("DeviceInfo").isNull(), 1)).alias("st_device_info_nulls"),
+        F.sum(_missing_ids()).alias("st_missing_ids"),
     ]
-    exprs += [F.avg(c).alias(f"agg_{c}") for c in cfg.ID_NUMERIC_COLS]
+    for c in cfg.ID_NUMERIC_COLS:
+        exprs.append(F.sum(c).alias(f"st_sum_{c}"))
+        exprs.append(F.count(c).alias(f"st_n_{c}"))
     return exprs
 
 
+STATE_COLUMNS = (
+    ["st_rows", "st_device_types", "st_device_type_nulls", "st_device_infos", "st_device_info_nulls",
+     "st_missing_ids"]
+    + [f"st_{p}_{c}" for c in cfg.ID_NUMERIC_COLS for p in ("sum", "n")]
+)
+
+
+def session_state(sessions: DataFrame) -> DataFrame:
+    """Per-transaction mergeable state of conformed session rows."""
+    return sessions.groupBy(cfg.KEY).agg(*session_state_exprs())
+
+
+def merge_session_state(states: DataFrame) -> DataFrame:
+    """Combine several state rows per key into one (sums add, device sets unite)."""
+    exprs = []
+    for c in STATE_COLUMNS:
+        if c in ("st_device_types", "st_device_infos"):
+            exprs.append(F.array_distinct(F.flatten(F.collect_list(c))).alias(c))
+        else:
+            exprs.append(F.sum(c).alias(c))
+    return states.groupBy(cfg.KEY).agg(*exprs)
+
+
+def finalize_session_state(states: DataFrame) -> DataFrame:
+    """The 18 session features from mergeable state."""
+    n_ids = len(cfg.ID_NUMERIC_COLS)
+    rows = F.col("st_rows").cast("double")
+    cols = [
+        F.col(cfg.KEY),
+        F.col("st_rows").cast("bigint").alias("session_count"),
+        F.size("st_device_types").cast("bigint").alias("devicetype_unique_count"),
+        (F.col("st_device_type_nulls") / rows).alias("devicetype_missing_rate"),
+        F.size("st_device_infos").cast("bigint").alias("deviceinfo_unique_count"),
+        (F.col("st_device_info_nulls") / rows).alias("deviceinfo_missing_rate"),
+        (F.col("st_missing_ids") / (rows * n_ids)).alias("id_numeric_missing_rate"),
+        ((rows * n_ids - F.col("st_missing_ids")) / rows).alias("id_numeric_present_count"),
+    ]
+    cols += [F.try_divide(F.col(f"st_sum_{c}"), F.nullif(F.col(f"st_n_{c}"), F.lit(0)).cast("double"))
+             .alias(f"agg_{c}") for c in cfg.ID_NUMERIC_COLS]
+    return states.select(*cols)
+
+
 def aggregate_sessions(sessions: DataFrame) -> DataFrame:
     """One row of 18 session features per transaction that has sessions.
 
     ``sessions`` must be conformed (NaN already NULL). Distinct device counts
     exclude NULL and compare strings exactly; rates and means are over all of
-    the transaction's rows, repeats included.
+    the transaction's rows, repeats included. Built as mergeable state plus a
+    projection, so the same code serves batch, incremental and stream use.
     """
-    return sessions.groupBy(cfg.KEY).agg(*session_aggregate_exprs())
+    return finalize_session_state(session_state(sessions))
 
 
 def attach_sessions(txns: DataFrame, session_agg: DataFrame) -> DataFrame:

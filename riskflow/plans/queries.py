@@ -234,3 +234,77 @@ def feature_drift_psi(spark: SparkSession, folder: str) -> DataFrame:
     columns = [n for n, typ in cfg.UNLABELLED_SCHEMA
                if typ in ("double", "bigint") and n not in (cfg.KEY, cfg.TIME, cfg.REVIEW_FLAG)]
     return prof.drift_psi(t.labelled(), t.unlabelled(), columns)
+
+
+# ---------------------------------------------------------------- account behaviour
+
+
+def rolling_card_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Same-card transactions and amount in the previous 24 hours, and time since the previous one."""
+    from riskflow.operators.velocity import rolling_card_velocity as _velocity
+
+    t = Tables(spark, folder)
+    cols = [cfg.KEY, cfg.TIME, cfg.AMOUNT, "card1"]
+    return _velocity(t.labelled().select(*cols).unionByName(t.unlabelled().select(*cols)))
+
+
+def shared_entity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of card1 accounts linked by a shared device."""
+    from riskflow.operators.graph import shared_entity_components as _components
+
+    t = Tables(spark, folder)
+    cols = [cfg.KEY, "card1"]
+    return _components(t.labelled().select(*cols).unionByName(t.unlabelled().select(*cols)), t.sessions())
+
+
+def behavioural_signal_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Exploratory behavioural-signal report as one long table (section, item, metric, value).
+
+    Sections: portfolio sizes and time order, session coverage and key
+    granularity, review-flag leakage, fraud rate in the lowest and highest
+    decile of five behavioural signals, and the strongest univariate columns.
+    """
+    from riskflow.operators.evaluation import univariate_screen
+
+    t = Tables(spark, folder)
+    labelled, unlabelled, sessions = t.labelled(), t.unlabelled(), t.sessions()
+
+    def long(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
+        parts = [df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
+                           F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    base = prof.portfolio_baseline(labelled, unlabelled)
+    sections = [
+        long(base, "portfolio", F.lit(None), ["train_rows", "test_rows", "fraud_count", "fraud_rate",
+                                              "train_dt_max", "test_dt_min"]),
+        long(base.select(F.col("test_after_train").cast("int").alias("test_after_train")), "portfolio",
+             F.lit(None), ["test_after_train"]),
+        long(idn.identity_coverage({"txn_train": labelled, "txn_test": unlabelled}, sessions), "session_coverage",
+             F.col("source_table"), ["rows", "with_session", "coverage"]),
+        long(idn.identity_key_audit(sessions), "session_keys", F.lit(None),
+             ["session_rows", "distinct_transactions", "surplus_rows", "transactions_with_several"]),
+        long(prof.review_flag_audit(labelled, unlabelled), "review_flag",
+             F.concat_ws(":", "source_table", F.coalesce(F.col("flag_value").cast("string"), F.lit("null"))),
+             ["n", "share", "fraud_rate"]),
+    ]
+    signals = {
+        "amount_vs_country_median": (_amount_vs_own_country(labelled), F.col("amt_vs_country_median")),
+        "recipient_account_age_days": (labelled, F.col(cfg.RECIPIENT_AGE)),
+        "sender_prev_txn_count": (labelled, F.col(cfg.SENDER_HISTORY)),
+        "m_false_count": (labelled, ft.false_flag_count()),
+        "c_total": (labelled, ft.counter_total()),
+    }
+    for name, (df, value) in signals.items():
+        lift = prof.decile_lift(df, value).where(F.col("decile").isin(0, 9))
+        sections.append(long(lift, f"decile_lift:{name}", F.col("decile"), ["n", "fraud_rate", "value_min",
+                                                                             "value_max"]))
+    top = univariate_screen(labelled).orderBy(F.col("best_univariate_ap").desc(), F.col("feature")).limit(10)
+    sections.append(long(top, "univariate_screen", F.col("feature"), ["best_univariate_ap"]))
+    out = sections[0]
+    for s in sections[1:]:
+        out = out.unionByName(s)
+    return out

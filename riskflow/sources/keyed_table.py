@@ -1,0 +1,76 @@
+"""A Parquet table keyed by TransactionID with idempotent, versioned commits.
+
+Each commit writes a complete new version under ``<root>/v=<n>/`` and then a
+commit record ``<root>/_commits/<n>.json`` naming the increment it applied.
+Readers use the highest committed version, so a commit that dies half-way is
+invisible, and applying an increment whose id is already recorded is a no-op:
+re-running a merge, or replaying a stream micro-batch, changes nothing.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        self.spark = spark
+        self.root = root
+        self.key = key
+
+    def _commits(self) -> list[tuple[int, str]]:
+        try:
+            rows = self.spark.read.schema("version bigint, increment string").option(
+                "recursiveFileLookup", "true").json(os.path.join(self.root, "_commits")).collect()
+        except AnalysisException:
+            return []
+        return sorted((int(r["version"]), r["increment"]) for r in rows if r["version"] is not None)
+
+    def version(self) -> int | None:
+        commits = self._commits()
+        return commits[-1][0] if commits else None
+
+    def applied(self, increment: str) -> bool:
+        return any(inc == increment for _, inc in self._commits())
+
+    def read(self) -> DataFrame | None:
+        v = self.version()
+        if v is None:
+            return None
+        return self.spark.read.parquet(os.path.join(self.root, f"v={v}"))
+
+    def commit(self, rows: DataFrame, increment: str) -> bool:
+        """Write ``rows`` as the next version, recording ``increment``; False if already applied."""
+        if self.applied(increment):
+            return False
+        v = (self.version() or 0) + 1
+        rows.write.mode("overwrite").parquet(os.path.join(self.root, f"v={v}"))
+        record = self.spark.createDataFrame([(v, increment)], "version bigint, increment string")
+        record.coalesce(1).write.mode("overwrite").json(os.path.join(self.root, "_commits", str(v)))
+        return True
+
+    def replace_rows(self, updates: DataFrame, increment: str) -> bool:
+        """Replace the rows whose key appears in ``updates`` (adding new keys), as one commit."""
+        current = self.read()
+        if current is None:
+            merged = updates
+        else:
+            kept = current.join(updates.select(self.key), self.key, "left_anti")
+            merged = kept.unionByName(updates.select(*current.columns))
+        return self.commit(merged, increment)
+
+    def merge_with(self, increment_rows: DataFrame, combine, increment: str) -> bool:
+        """Combine stored rows of the touched keys with ``increment_rows`` via ``combine`` and commit."""
+        if self.applied(increment):
+            return False
+        current = self.read()
+        if current is None:
+            return self.commit(combine(increment_rows), increment)
+        touched = current.join(increment_rows.select(self.key).distinct(), self.key, "left_semi")
+        combined = combine(touched.unionByName(increment_rows.select(*current.columns)))
+        kept = current.join(increment_rows.select(self.key).distinct(), self.key, "left_anti")
+        return self.commit(kept.unionByName(combined.select(*current.columns)), increment)
+

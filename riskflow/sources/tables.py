@@ -32,6 +32,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stream_source_path(path: str) -> str:
+    """A glob naming exactly ``path``, so a file stream can watch a single-file table or a folder."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def conform(df: DataFrame, schema: Sequence[tuple[str, str]], required: Sequence[str] = ()) -> DataFrame:
     """Project ``df`` onto ``schema``: cast, fill absent columns with NULL, drop extras.
 
