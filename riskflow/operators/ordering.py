@@ -176,16 +176,20 @@ def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (), out
     """Exact interpolated median of non-null ``value`` per group: one row per group with values.
 
     Values are first counted per (group, value), which collapses repeats and hot
-    values map-side; the running count over distinct values then locates the two
-    middle ranks, and the median is their mean. Groups without a non-null value
-    give no row; NULL group keys are kept as groups.
+    values map-side. When the input fits one task (``rowsPerTask``), the
+    counted table goes through Spark's exact ``percentile`` with frequencies.
+    Otherwise a running count over distinct values, split into range buckets,
+    locates the two middle ranks without holding a group's values in one
+    place; the median is their mean. Groups without a non-null value give no
+    row; NULL group keys are kept as groups.
     """
     group_cols = list(group_cols)
-    counted = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*group_cols, value)
-        .agg(F.count(F.lit(1)).alias("_mc"))
-    )
+    present = df.where(F.col(value).isNotNull())
+    counted = present.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_mc"))
+    limit = rows_per_task(df.sparkSession)
+    if present.count() <= limit:
+        return counted.groupBy(*group_cols).agg(
+            F.percentile(F.col(value), F.lit(0.5), F.col("_mc")).cast("double").alias(out))
     ranked = running_total(counted, [value], "_mcum", weight="_mc", group_cols=group_cols)
     sizes = counted.groupBy(*group_cols).agg(F.sum("_mc").alias("_mn"))
     sizes = sizes.select(*[F.col(c).alias(f"_s_{c}") for c in group_cols], "_mn")

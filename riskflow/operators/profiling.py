@@ -50,23 +50,23 @@ def channel_risk_slice(txns: DataFrame, sessions: DataFrame) -> DataFrame:
 
     The ratio uses medians fitted on the same rows, with the global median for a
     NULL country; the session count is the number of session rows of the
-    transaction (0 without any).
+    transaction (0 without any). One distributed median selection fits the
+    global, per-country and per-channel medians together.
     """
-    medians = fit_amount_medians(txns, levels=(cfg.COUNTRY,))
+    medians = fit_amount_medians(txns, levels=(cfg.COUNTRY, cfg.CHANNEL))
     with_median = lookup_group_median(txns, medians, cfg.COUNTRY, "_country_median")
     with_ratio = with_median.withColumn("_ratio", ratio_to(cfg.AMOUNT, F.col("_country_median")))
     per_txn = sessions.groupBy(cfg.KEY).agg(F.count(F.lit(1)).alias("_sessions"))
-    rows = with_ratio.join(per_txn, cfg.KEY, "left").withColumn("_sessions", F.coalesce("_sessions", F.lit(0)))
-    rows = rows.where(F.col(cfg.CHANNEL).isNotNull())
+    rows = with_ratio.where(F.col(cfg.CHANNEL).isNotNull()).join(per_txn, cfg.KEY, "left")
     stats = rows.groupBy(cfg.CHANNEL).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.avg(F.col(cfg.LABEL).cast("double")).alias("fraud_rate"),
         F.avg("_ratio").alias("mean_amount_ratio"),
-        F.avg(F.col("_sessions").cast("double")).alias("mean_session_count"),
+        F.avg(F.coalesce(F.col("_sessions"), F.lit(0)).cast("double")).alias("mean_session_count"),
     )
-    amount_medians = exact_medians(rows.select(cfg.CHANNEL, cfg.AMOUNT), cfg.AMOUNT, [cfg.CHANNEL],
-                                   out="amount_median")
-    return _join_on(stats, amount_medians, [cfg.CHANNEL]).select(
+    channel_medians = medians.where(F.col("level") == cfg.CHANNEL).select(
+        F.col("group_value").alias(cfg.CHANNEL), F.col("median_amount").alias("amount_median"))
+    return stats.join(channel_medians, cfg.CHANNEL, "left").select(
         cfg.CHANNEL, "n", "fraud_rate", "amount_median", "mean_amount_ratio", "mean_session_count"
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskflow import config as cfg
 from riskflow.functions.features import ratio_to
 from riskflow.operators.ordering import exact_medians
+from riskflow.session import materialize_small
 
 MEDIAN_LEVELS = ("country", "channel")
 
@@ -42,26 +43,29 @@ def fit_amount_medians(txns: DataFrame, levels: Sequence[str] = MEDIAN_LEVELS) -
     counts = long.groupBy("level", "group_value").agg(F.count(F.lit(1)).alias("n"))
     medians = exact_medians(long, "amount", ["level", "group_value"], out="median_amount")
     cond = (counts["level"] == medians["level"]) & counts["group_value"].eqNullSafe(medians["group_value"])
-    return counts.join(medians, cond, "left").select(
+    fitted = counts.join(medians, cond, "left").select(
         counts["level"], counts["group_value"], medians["median_amount"], counts["n"].cast("bigint").alias("n")
     )
+    return materialize_small(fitted)
 
 
 def fit_category_frequencies(txns: DataFrame, columns: Sequence[str] = tuple(cfg.CATEGORICAL_COLS)) -> DataFrame:
     """Share of each value (NULL included) of each categorical column among all rows.
 
     One ``unpivot`` and one ``groupBy`` cover every column; shares of a column
-    sum to 1.
+    sum to 1. The fitted table is bounded by the number of distinct values and
+    is checkpointed, like the medians.
     """
     long = txns.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
         [], list(columns), "column_name", "value"
     )
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     total = txns.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    fitted = counts.crossJoin(F.broadcast(total)).select(
         "column_name", "value", F.col("n").cast("bigint").alias("n"),
         (F.col("n") / F.col("_total")).cast("double").alias("share"),
     )
+    return materialize_small(fitted)
 
 
 def lookup_group_median(df: DataFrame, medians: DataFrame, group_col: str, out: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Rows one task may rank or sort by itself before an ordering is split into range buckets.
 ROWS_PER_TASK_CONF = "riskflow.ordering.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 2_000_000
+DEFAULT_ROWS_PER_TASK = 5_000_000
 
 # Rows sampled per range bucket when choosing bucket boundaries.
 SAMPLE_PER_BUCKET = 40
@@ -58,3 +58,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` into the shared folder and cut its lineage."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Checkpoint a small fitted table (bounded by its group count) as one file.
+
+    Downstream plans then read a tiny scan instead of re-running the fit, and
+    the optimizer sees its real size when choosing a broadcast.
+    """
+    work_root(df.sparkSession)
+    return df.coalesce(1).checkpoint(eager=True)
