@@ -211,3 +211,19 @@ def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (), out
         F.max(F.when(at_hi, F.col(value))).alias("_hi"),
     )
     return picked.select(*group_cols, ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out))
+
+
+def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Exact median of each column's non-null values, as fitted scalars (None for an all-NULL column).
+
+    A table one task can hold gets a single wide aggregate; a larger one is
+    unpivoted to (column, value) and goes through :func:`exact_medians`, which
+    never gathers a column's values in one task.
+    """
+    columns = list(columns)
+    if df.count() <= rows_per_task(df.sparkSession):
+        row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns]).first()
+        return {c: row[c] for c in columns}
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], columns, "feature", "value")
+    found = {r["feature"]: r["median"] for r in exact_medians(long, "value", ["feature"], out="median").collect()}
+    return {c: found.get(c) for c in columns}

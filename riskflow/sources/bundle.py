@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -49,28 +50,42 @@ def save_bundle(bundle: Bundle, path: str) -> None:
         "scale_pos_weight": bundle.scale_pos_weight,
         "has_session_aggregate": bundle.session_aggregate is not None,
         **bundle.extra,
+        "saved_id": uuid.uuid4().hex,
     }
     spark = bundle.medians.sparkSession
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
         os.path.join(path, "meta"))
 
 
+# Models already loaded in this process, by (bundle path, metadata text).
+_LOADED_MODELS: dict[tuple[str, str], PipelineModel] = {}
+
+
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
-    """Load a saved bundle; raises FileNotFoundError when it is absent."""
+    """Load a saved bundle; raises FileNotFoundError when it is absent.
+
+    The model is loaded once per process and bundle version (its metadata), so
+    repeated scoring jobs do not reread the trees.
+    """
     try:
         meta_rows = spark.read.text(os.path.join(path, "meta")).collect()
     except AnalysisException:
         meta_rows = []
     if not meta_rows:
         raise FileNotFoundError(f"no model bundle at {path}")
-    meta = json.loads(meta_rows[0][0])
+    meta_text = meta_rows[0][0]
+    meta = json.loads(meta_text)
+    model_key = (path, meta_text)
+    if model_key not in _LOADED_MODELS:
+        _LOADED_MODELS[model_key] = PipelineModel.load(os.path.join(path, "model"))
     features = meta.pop("features")
     impute = meta.pop("impute_medians")
     threshold = meta.pop("threshold")
     weight = meta.pop("scale_pos_weight")
     has_sessions = meta.pop("has_session_aggregate", False)
+    meta.pop("saved_id", None)
     return Bundle(
-        model=PipelineModel.load(os.path.join(path, "model")),
+        model=_LOADED_MODELS[model_key],
         medians=spark.read.parquet(os.path.join(path, "medians")),
         frequencies=spark.read.parquet(os.path.join(path, "frequencies")),
         session_aggregate=spark.read.parquet(os.path.join(path, "session_aggregate")) if has_sessions else None,

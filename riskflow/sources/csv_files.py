@@ -21,58 +21,73 @@ from pyspark.sql import functions as F
 from riskflow import config as cfg
 from riskflow.sources.payloads import typed_from_text
 
-# Split on commas that are outside double quotes.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One CSV field per match: a double-quoted field (quotes doubled inside) or a run of non-commas,
+# each preceded by the line start or a comma. Matching is linear in the line length.
+_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 
 def null_if_missing_token(text: Column) -> Column:
-    """NULL for a missing-value token (after trimming blanks), the text otherwise."""
-    tokens = F.array(*[F.lit(t) for t in cfg.CSV_MISSING_TOKENS])
-    return F.when(text.isNull() | F.array_contains(tokens, F.trim(text)), F.lit(None).cast("string")).otherwise(text)
+    """NULL for a missing-value token (after trimming blanks), the text otherwise.
+
+    ``isin`` over the token literals becomes a hash-set lookup in Spark.
+    """
+    return F.when(text.isNull() | F.trim(text).isin(*cfg.CSV_MISSING_TOKENS), F.lit(None).cast("string")).otherwise(
+        text)
 
 
 def unquote(text: Column) -> Column:
     """Strip one pair of surrounding double quotes and undo doubled quotes inside."""
-    quoted = text.rlike(r'^".*"$')
-    inner = F.regexp_replace(F.regexp_extract(text, r'^"(.*)"$', 1), '""', '"')
+    quoted = text.startswith('"') & text.endswith('"') & (F.length(text) >= 2)
+    inner = F.regexp_replace(F.substring(text, 2, 1 << 30).substr(F.lit(1), F.length(text) - 2), '""', '"')
     return F.when(quoted, inner).otherwise(text)
 
 
+def split_fields(line: Column) -> Column:
+    """Fields of a CSV line; the quote-aware split only runs on lines that contain a quote."""
+    quote_aware = F.transform(F.regexp_extract_all(line, F.lit(_FIELD), F.lit(1)), unquote)
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+
+
 def typed_columns(fields: Column, schema: Sequence[tuple[str, str]]) -> list[Column]:
-    """Columns of ``schema`` read by name from a map of field texts."""
-    return [typed_from_text(null_if_missing_token(fields.getItem(n)), t).alias(n) for n, t in schema]
+    """Columns of ``schema`` read from a field array through per-file positions ``_pos_<name>``."""
+    out = []
+    for n, t in schema:
+        pos = F.col(f"_pos_{n}")
+        text = F.when(pos > 0, F.try_element_at(fields, pos))
+        out.append(typed_from_text(null_if_missing_token(text), t).alias(n))
+    return out
 
 
 def parse_transaction_csv(lines: DataFrame, schema: Sequence[tuple[str, str]] = tuple(cfg.UNLABELLED_SCHEMA)
                           ) -> tuple[DataFrame, DataFrame]:
     """(accepted transactions with file_name and line_no, quarantined lines) from a file drop.
 
+    Each file's header is read once into the position of every known column
+    (``array_position``, 0 when absent); data lines then pick fields by
+    position, so the cost per line does not grow with the header width.
     Repeated identical lines are all accepted here; callers decide how to
     deduplicate.
     """
-    split = F.split(F.col("line"), _FIELD_SPLIT)
-    headers = lines.where(F.col("line_no") == 1).select(
-        F.col("file_name").alias("_hf"), F.transform(split, lambda c: F.trim(unquote(c))).alias("_header"))
+    header = F.transform(split_fields(F.col("line")), lambda c: F.trim(c))
+    headers = lines.where(F.col("line_no") == 1).select(F.col("file_name").alias("_hf"), header.alias("_header"))
+    headers = headers.select("_hf", F.size("_header").alias("_width"), *[
+        F.array_position("_header", n).cast("int").alias(f"_pos_{n}") for n, _ in schema])
     data = lines.where(F.col("line_no") > 1).join(headers, F.col("file_name") == F.col("_hf"), "left")
-    fields = F.transform(split, lambda c: unquote(c))
-    data = data.withColumn("_fields", fields)
+    data = data.withColumn("_fields", split_fields(F.col("line")))
     bad_shape = (
-        F.when(F.col("_header").isNull(), "file has no header line")
+        F.when(F.col("_width").isNull(), "file has no header line")
         .when(F.trim(F.col("line")) == "", "blank line")
-        .when(F.size("_fields") != F.size("_header"), "wrong field count")
+        .when(F.size("_fields") != F.col("_width"), "wrong field count")
     )
     data = data.withColumn("_reason", bad_shape)
-    # The map is only built where the field count matches, since the filter above may be reordered.
-    same_size = F.size("_fields") == F.size("_header")
-    shaped = data.where(F.col("_reason").isNull()).withColumn(
-        "_map", F.when(same_size, F.map_from_arrays(F.col("_header"), F.col("_fields"))))
-    parsed = shaped.select("file_name", "line_no", *typed_columns(F.col("_map"), schema))
-    accepted = parsed.where(F.col(cfg.KEY).isNotNull())
+    shaped = data.where(F.col("_reason").isNull())
+    parsed = shaped.select("file_name", "line_no", "line", *typed_columns(F.col("_fields"), schema))
+    accepted = parsed.where(F.col(cfg.KEY).isNotNull()).drop("line")
     quarantine = data.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason")
     ).unionByName(
-        shaped.where(typed_from_text(null_if_missing_token(F.col("_map").getItem(cfg.KEY)), "bigint").isNull())
-        .select("file_name", "line_no", "line", F.lit("no TransactionID").alias("reason"))
+        parsed.where(F.col(cfg.KEY).isNull()).select("file_name", "line_no", "line",
+                                                     F.lit("no TransactionID").alias("reason"))
     )
     return accepted, quarantine
 
