@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskflow import config as cfg
 from riskflow.functions.features import ratio_to
 from riskflow.operators.ordering import exact_medians
-from riskflow.session import materialize_small
+from riskflow.session import fits_broadcast, materialize_small
 
 MEDIAN_LEVELS = ("country", "channel")
 
@@ -68,15 +68,19 @@ def fit_category_frequencies(txns: DataFrame, columns: Sequence[str] = tuple(cfg
     return materialize_small(fitted)
 
 
-def lookup_group_median(df: DataFrame, medians: DataFrame, group_col: str, out: str) -> DataFrame:
+def lookup_group_median(df: DataFrame, medians: DataFrame, group_col: str, out: str,
+                        broadcast: bool | None = None) -> DataFrame:
     """Add ``out``: the fitted median of the row's ``group_col`` value.
 
     An unseen or NULL group, or a group whose median is NULL, takes the global
-    median.
+    median. The lookup is broadcast when its size is within the bound.
     """
+    if broadcast is None:
+        broadcast = fits_broadcast(medians)
     level = medians.where(F.col("level") == group_col).select(
         F.col("group_value").alias(f"_gv_{out}"), F.col("median_amount").alias(f"_gm_{out}")
     )
+    level = F.broadcast(level) if broadcast else level
     glob = medians.where(F.col("level") == "global").select(F.col("median_amount").alias(f"_glob_{out}"))
     joined = df.join(level, df[group_col].cast("string") == level[f"_gv_{out}"], "left")
     # The global row is a single row by construction, so broadcasting it is bounded.
@@ -90,8 +94,9 @@ def amount_features(df: DataFrame, medians: DataFrame) -> DataFrame:
     """Log amount and amount relative to the fitted country and channel medians."""
     from riskflow.functions.features import log_amount
 
-    out = lookup_group_median(df, medians, cfg.COUNTRY, "_country_median")
-    out = lookup_group_median(out, medians, cfg.CHANNEL, "_channel_median")
+    small = fits_broadcast(medians)
+    out = lookup_group_median(df, medians, cfg.COUNTRY, "_country_median", small)
+    out = lookup_group_median(out, medians, cfg.CHANNEL, "_channel_median", small)
     return (
         out.withColumn("log_transaction_amount", log_amount())
         .withColumn("amount_vs_country_median", ratio_to(cfg.AMOUNT, F.col("_country_median")))
@@ -104,13 +109,16 @@ def frequency_encode(df: DataFrame, frequencies: DataFrame,
                      columns: Sequence[str] = tuple(cfg.CATEGORICAL_COLS)) -> DataFrame:
     """Add ``<c>_freq`` per categorical column: the value's fitted share, 0 if unseen.
 
-    A NULL value matches the fitted share of NULL (a null-safe join).
+    A NULL value matches the fitted share of NULL (a null-safe join). The
+    lookups are broadcast when the fitted table is within the size bound.
     """
     out = df
+    small = fits_broadcast(frequencies)
     for c in columns:
         lookup = frequencies.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_fv_{c}"), F.col("share").alias(f"_fs_{c}")
         )
+        lookup = F.broadcast(lookup) if small else lookup
         out = out.join(lookup, out[c].cast("string").eqNullSafe(lookup[f"_fv_{c}"]), "left")
         out = out.withColumn(f"{c}_freq", F.coalesce(F.col(f"_fs_{c}"), F.lit(0.0))).drop(f"_fv_{c}", f"_fs_{c}")
     return out

@@ -21,6 +21,10 @@ DEFAULT_ROWS_PER_TASK = 5_000_000
 # Rows sampled per range bucket when choosing bucket boundaries.
 SAMPLE_PER_BUCKET = 40
 
+# Largest fitted lookup table (in rows) that joins broadcast it by hint.
+BROADCAST_ROWS_CONF = "riskflow.lookup.broadcastMaxRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
 
 def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
@@ -68,3 +72,15 @@ def materialize_small(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.coalesce(1).checkpoint(eager=True)
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a lookup table's counted size is within the configured broadcast bound.
+
+    Lookups join on skewed keys (a channel or issuer can carry a third of all
+    rows); broadcasting keeps the hot key from landing in one task. A lookup
+    over the bound is left to adaptive execution, whose skew-join handling
+    splits hot partitions. Call it on materialized tables, where counting is cheap.
+    """
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+    return lookup.count() <= limit
