@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from riskflow import config as cfg
 from riskflow.functions.columns import bucket_by_edges
-from riskflow.operators.ordering import exact_medians, running_totals
+from riskflow.operators.ordering import running_totals, weighted_medians
+from riskflow.session import materialize
 from riskflow.operators.profiling import numeric_long
 
 
@@ -153,20 +154,26 @@ def univariate_screen(labelled: DataFrame, columns: Sequence[str] = tuple(cfg.NU
                       label: str = cfg.LABEL) -> DataFrame:
     """How well each column alone ranks fraud: the better of the value's and its negation's AP.
 
-    Missing values take the column's exact median (0 when it has none). All
-    columns share one unpivot, one per-(column, value) count table and one
-    running total per column over distinct values; the negated direction is the
-    same running total read the other way, so no second sort is needed.
+    Missing values take the column's exact median (0 when it has none), a
+    fitted scalar per column. All columns share one unpivot, one
+    per-(column, value) count table and one running total per column over
+    distinct values; the negated direction is the same running total read the
+    other way, so no second sort is needed.
     """
+    columns = list(columns)
     long = numeric_long(labelled, columns, keep=(label,))
-    medians = exact_medians(long, "value", ["feature"], out="_median")
-    # Counted per (column, value) with missing values kept as their own NULL cell.
-    counts = long.groupBy("feature", "value").agg(
+    # Counted per (column, value) with missing values kept as their own NULL cell; the medians and the
+    # ranking both read this table, so the rows are unpivoted and shuffled once.
+    counts = materialize(long.groupBy("feature", "value").agg(
         F.count(F.when(F.col(label) == 1, 1)).cast("bigint").alias("_pos"),
         F.count(F.when(F.col(label) == 0, 1)).cast("bigint").alias("_neg"),
-    )
-    filled = counts.join(medians, "feature", "left").select(
-        "feature", F.coalesce(F.col("value"), F.col("_median"), F.lit(0.0)).alias("value"), "_pos", "_neg"
+    ))
+    present = counts.where(F.col("value").isNotNull()).withColumn("_c", F.col("_pos") + F.col("_neg"))
+    found = {r["feature"]: r["m"] for r in weighted_medians(present, "value", "_c", ["feature"], "m").collect()}
+    fill = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(found.get(c) if found.get(c) is not None
+                                                                         else 0.0).cast("double"))])
+    filled = counts.select(
+        "feature", F.coalesce(F.col("value"), fill[F.col("feature")]).alias("value"), "_pos", "_neg"
     ).groupBy("feature", "value").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
     cum = _cumulated(filled, "value", ["feature"])
     scored = cum.groupBy("feature").agg(

@@ -176,22 +176,35 @@ def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (), out
     """Exact interpolated median of non-null ``value`` per group: one row per group with values.
 
     Values are first counted per (group, value), which collapses repeats and hot
-    values map-side. When the input fits one task (``rowsPerTask``), the
-    counted table goes through Spark's exact ``percentile`` with frequencies.
-    Otherwise a running count over distinct values, split into range buckets,
-    locates the two middle ranks without holding a group's values in one
-    place; the median is their mean. Groups without a non-null value give no
-    row; NULL group keys are kept as groups.
+    values map-side, then handed to :func:`weighted_medians`. Groups without a
+    non-null value give no row; NULL group keys are kept as groups.
     """
     group_cols = list(group_cols)
     present = df.where(F.col(value).isNotNull())
     counted = present.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_mc"))
-    limit = rows_per_task(df.sparkSession)
-    if present.count() <= limit:
+    # The input row count bounds the counted size and needs no shuffle to compute.
+    small = present.count() <= rows_per_task(df.sparkSession)
+    return weighted_medians(counted, value, "_mc", group_cols, out, small)
+
+
+def weighted_medians(counted: DataFrame, value: str, weight: str, group_cols: Sequence[str] = (),
+                     out: str = "median", small: bool | None = None) -> DataFrame:
+    """Exact interpolated median per group from a (group, value, weight) table of non-null values.
+
+    When the table fits one task (``rowsPerTask``), Spark's exact
+    ``percentile`` with frequencies does it in one aggregate. Otherwise a
+    running count over distinct values, split into range buckets, locates the
+    two middle ranks without holding a group's values in one place, and the
+    median is their mean.
+    """
+    group_cols = list(group_cols)
+    if small is None:
+        small = counted.count() <= rows_per_task(counted.sparkSession)
+    if small:
         return counted.groupBy(*group_cols).agg(
-            F.percentile(F.col(value), F.lit(0.5), F.col("_mc")).cast("double").alias(out))
-    ranked = running_total(counted, [value], "_mcum", weight="_mc", group_cols=group_cols)
-    sizes = counted.groupBy(*group_cols).agg(F.sum("_mc").alias("_mn"))
+            F.percentile(F.col(value), F.lit(0.5), F.col(weight)).cast("double").alias(out))
+    ranked = running_total(counted, [value], "_mcum", weight=weight, group_cols=group_cols)
+    sizes = counted.groupBy(*group_cols).agg(F.sum(weight).alias("_mn"))
     sizes = sizes.select(*[F.col(c).alias(f"_s_{c}") for c in group_cols], "_mn")
     if group_cols:
         cond = None
@@ -203,7 +216,7 @@ def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (), out
         joined = ranked.crossJoin(sizes)
     lo_rank = F.expr("(_mn + 1) div 2")
     hi_rank = F.expr("_mn div 2 + 1")
-    start = F.col("_mcum") - F.col("_mc")
+    start = F.col("_mcum") - F.col(weight)
     at_lo = (start < lo_rank) & (lo_rank <= F.col("_mcum"))
     at_hi = (start < hi_rank) & (hi_rank <= F.col("_mcum"))
     picked = joined.where(at_lo | at_hi).groupBy(*group_cols).agg(
@@ -213,17 +226,44 @@ def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (), out
     return picked.select(*group_cols, ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out))
 
 
-def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Exact median of each column's non-null values, as fitted scalars (None for an all-NULL column).
+def column_medians(df: DataFrame, columns: Sequence[str] | dict[str, Column]) -> dict[str, float | None]:
+    """Exact median of each column (or named expression) over its non-null values, as fitted scalars.
 
-    A table one task can hold gets a single wide aggregate; a larger one is
-    unpivoted to (column, value) and goes through :func:`exact_medians`, which
-    never gathers a column's values in one task.
+    ``columns`` is a list of column names or a dict of output name to
+    expression (e.g. a column masked to one class with ``when``). A table one
+    task can hold gets a single wide aggregate; a larger one is unpivoted to
+    (name, value) and goes through :func:`exact_medians`, which never gathers a
+    column's values in one task. An all-NULL column gives None.
     """
-    columns = list(columns)
+    exprs = {c: F.col(c) for c in columns} if not isinstance(columns, dict) else dict(columns)
+    names = list(exprs)
     if df.count() <= rows_per_task(df.sparkSession):
-        row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns]).first()
-        return {c: row[c] for c in columns}
-    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], columns, "feature", "value")
+        row = df.agg(*[F.median(e.cast("double")).alias(n) for n, e in exprs.items()]).first()
+        return {n: row[n] for n in names}
+    wide = df.select(*[e.cast("double").alias(n) for n, e in exprs.items()])
+    long = wide.unpivot([], names, "feature", "value")
     found = {r["feature"]: r["median"] for r in exact_medians(long, "value", ["feature"], out="median").collect()}
-    return {c: found.get(c) for c in columns}
+    return {n: found.get(n) for n in names}
+
+
+def nth_values(counted: DataFrame, value: str, weight: str, group: str, ranks: dict[str, list[int]]) -> dict:
+    """The value at each requested 1-based rank per group, from a (group, value, weight) count table.
+
+    ``ranks`` maps a group to its ranks; returns {(group, rank): value}. Only
+    rows whose running count crosses a requested rank come back to the driver,
+    so the result is bounded by the number of requested ranks.
+    """
+    cum = running_total(counted.where(F.col(value).isNotNull()), [value], "_ncum", weight=weight,
+                        group_cols=[group])
+    start = F.col("_ncum") - F.col(weight)
+    wanted = F.create_map(*[x for g, rs in ranks.items() for x in (F.lit(g), F.array(*[F.lit(int(r)) for r in rs]))])
+    crosses = F.exists(F.coalesce(wanted[F.col(group)], F.array().cast("array<int>")),
+                       lambda r: (start < r) & (r <= F.col("_ncum")))
+    rows = cum.where(crosses).select(group, value, "_ncum", weight).collect()
+    out = {}
+    for row in rows:
+        lo = row["_ncum"] - row[weight]
+        for r in ranks.get(row[group], []):
+            if lo < r <= row["_ncum"]:
+                out[(row[group], r)] = row[value]
+    return out

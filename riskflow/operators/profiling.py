@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from riskflow import config as cfg
 from riskflow.functions.columns import bucket_by_edges
 from riskflow.functions.features import ratio_to
-from riskflow.operators.ordering import decile_of_rank, exact_medians, row_rank, running_total
+from riskflow.operators.ordering import (
+    decile_of_rank,
+    exact_medians,
+    nth_values,
+    row_rank,
+    running_total,
+    weighted_medians,
+)
+from riskflow.session import materialize
 from riskflow.operators.references import fit_amount_medians, lookup_group_median
 
 DECILES = 10
@@ -185,10 +193,17 @@ def numeric_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 
 
 def feature_class_profile(labelled: DataFrame, columns: Sequence[str] = tuple(cfg.NUMERIC_PROFILE_COLS)) -> DataFrame:
-    """Per numeric column: percent missing and exact medians among legitimate and fraudulent rows."""
+    """Per numeric column: percent missing and exact medians among legitimate and fraudulent rows.
+
+    One unpivot feeds one (column, class, value) count table; missing shares
+    and the class medians are both read from it.
+    """
     long = numeric_long(labelled, columns, keep=(cfg.LABEL,))
-    missing = long.groupBy("feature").agg((F.avg(F.col("value").isNull().cast("double")) * 100.0).alias("missing_pct"))
-    medians = exact_medians(long, "value", ["feature", cfg.LABEL], out="_median")
+    counts = materialize(long.groupBy("feature", cfg.LABEL, "value").agg(F.count(F.lit(1)).alias("_c")))
+    missing = counts.groupBy("feature").agg(
+        (F.sum(F.when(F.col("value").isNull(), F.col("_c")).otherwise(0)) * 100.0 / F.sum("_c")).alias("missing_pct"))
+    medians = weighted_medians(counts.where(F.col("value").isNotNull()), "value", "_c", ["feature", cfg.LABEL],
+                               "_median")
     by_class = medians.groupBy("feature").agg(
         F.max(F.when(F.col(cfg.LABEL) == 0, F.col("_median"))).alias("legit_median"),
         F.max(F.when(F.col(cfg.LABEL) == 1, F.col("_median"))).alias("fraud_median"),
@@ -262,39 +277,61 @@ def approx_amount_quantiles(labelled: DataFrame, qs: Sequence[float] = APPROX_QU
         "level", "group_value", F.element_at(q_arr, F.col("_i") + 1).alias("q"), "amount")
 
 
+def decile_starts(n: int) -> list[int]:
+    """First 1-based rank of each present decile 1..9 among n ranked rows.
+
+    Rank r (r >= 2) is in decile ceil(10(r-1)/(n-1)) - 1, so decile j holds the
+    ranks with j(n-1)/10 < r-1 <= (j+1)(n-1)/10; it is absent when no integer
+    lies in that interval.
+    """
+    if n < 2:
+        return []
+    out = []
+    for j in range(1, 10):
+        q = j * (n - 1) // 10
+        if (q + 1) * 10 <= (j + 1) * (n - 1) and q + 2 <= n:
+            out.append(q + 2)
+    return out
+
+
 def drift_psi(expected: DataFrame, actual: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Population stability index of each column, on deciles of the expected (earlier) table.
 
     Decile cut points are the smallest expected value of deciles 1..9 (ranked
     by value then key); a value's bin is the number of cut points at or below
-    it, and missing values form bin -1. Shares are floored at 0.0001. The cut
-    points are at most nine fitted scalars per column, so they reach the driver
-    and become a literal comparison tree per column.
+    it, and missing values form bin -1. Shares are floored at 0.0001.
+
+    Deciles of n ranked rows start at fixed ranks (decile j starts at rank
+    floor(j(n-1)/10) + 2), so the cut points are order statistics: they are
+    read from a per-(column, value) count table with one running count per
+    column, never ranking rows. They are at most nine fitted scalars per
+    column and become a literal comparison tree; bins are then assigned to
+    distinct values, not rows.
     """
-    exp_long = numeric_long(expected, columns, keep=(cfg.KEY,))
-    present = exp_long.where(F.col("value").isNotNull())
-    ranked = row_rank(present, ["value", cfg.KEY], out="_rank", group_cols=["feature"])
-    sizes = present.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"))
-    dec = ranked.join(sizes, "feature").withColumn("_decile", decile_of_rank("_rank", "_n"))
-    cuts = dec.where(F.col("_decile") >= 1).groupBy("feature", "_decile").agg(F.min("value").alias("_cut")).collect()
-    edges: dict[str, list[float]] = {c: [] for c in columns}
-    for r in sorted(cuts, key=lambda r: (r["feature"], r["_decile"])):
-        edges[r["feature"]].append(r["_cut"])
-    bin_expr = F.lit(-1)
+    columns = list(columns)
+    exp_counts = numeric_long(expected, columns).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c"))
+    act_counts = numeric_long(actual, columns).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c"))
+    exp_counts = materialize(exp_counts)
+    sizes = {r["feature"]: r["_n"] for r in exp_counts.where(F.col("value").isNotNull()).groupBy("feature").agg(
+        F.sum("_c").alias("_n")).collect()}
+    starts = {c: decile_starts(n) for c, n in sizes.items()}
+    ranks = {c: rs for c, rs in starts.items() if rs}
+    found = nth_values(exp_counts, "value", "_c", "feature", ranks) if ranks else {}
+    edges = {c: [found[(c, r)] for r in starts.get(c, [])] for c in columns}
     branches = None
     for c in columns:
-        e = bucket_by_edges(F.col("value"), sorted(edges[c])) if edges[c] else F.lit(0)
+        e = bucket_by_edges(F.col("value"), sorted(edges.get(c, []))) if edges.get(c) else F.lit(0)
         cond = F.col("feature") == c
         branches = F.when(cond, e) if branches is None else branches.when(cond, e)
-    bin_expr = F.when(F.col("value").isNull(), F.lit(-1)).otherwise(branches)
+    bin_expr = F.when(F.col("value").isNull(), F.lit(-1)).otherwise(branches).cast("int")
 
-    def shares(df: DataFrame, tag: str) -> DataFrame:
-        long = numeric_long(df, columns).withColumn("bin", bin_expr.cast("int"))
+    def shares(counts: DataFrame, df: DataFrame, tag: str) -> DataFrame:
         total = df.agg(F.count(F.lit(1)).alias(f"_{tag}_total"))
-        return long.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias(f"_{tag}_n")).crossJoin(
-            F.broadcast(total)).select("feature", "bin", (F.col(f"_{tag}_n") / F.col(f"_{tag}_total")).alias(tag))
+        per_bin = counts.groupBy("feature", bin_expr.alias("bin")).agg(F.sum("_c").alias(f"_{tag}_n"))
+        return per_bin.crossJoin(F.broadcast(total)).select(
+            "feature", "bin", (F.col(f"_{tag}_n") / F.col(f"_{tag}_total")).alias(tag))
 
-    both = shares(expected, "e").join(shares(actual, "a"), ["feature", "bin"], "full_outer")
+    both = shares(exp_counts, expected, "e").join(shares(act_counts, actual, "a"), ["feature", "bin"], "full_outer")
     e = F.greatest(F.coalesce("e", F.lit(0.0)), F.lit(0.0001))
     a = F.greatest(F.coalesce("a", F.lit(0.0)), F.lit(0.0001))
     return both.groupBy("feature").agg(

@@ -290,3 +290,11 @@ def test_drift_psi_brute_force(spark):
         psi += (ab - eb) * math.log(ab / eb)
     assert got.psi == pytest.approx(psi)
     assert got.bins == len(set(e) | set(a))
+
+
+def test_decile_starts_match_the_decile_rule():
+    for n in range(0, 400):
+        ranks = range(1, n + 1)
+        dec = {r: (0 if n <= 1 else max(0, -(-(10 * (r - 1)) // (n - 1)) - 1)) for r in ranks}
+        expected = [min(r for r in ranks if dec[r] == j) for j in range(1, 10) if j in dec.values()]
+        assert prof.decile_starts(n) == expected, n
