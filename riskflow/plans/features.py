@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskflow import config as cfg
 from riskflow.functions import features as ft
 from riskflow.operators.identity import aggregate_sessions, attach_sessions
+from riskflow.operators.projections import align_features
 from riskflow.operators.references import (
     amount_features,
     fit_amount_medians,
@@ -55,7 +56,7 @@ def build_features(txns: DataFrame, session_agg: DataFrame, refs: References, ke
     x = add_row_features(x)
     x = x.withColumns(ft.interaction_features())
     x = frequency_encode(x, refs.frequencies)
-    return x.select(cfg.KEY, *keep, *[F.col(c).cast("double").alias(c) for c in cfg.MODEL_FEATURES])
+    return align_features(x, cfg.MODEL_FEATURES, keep=(cfg.KEY, *keep))
 
 
 def build_feature_matrix(labelled: DataFrame, unlabelled: DataFrame, sessions: DataFrame) -> DataFrame:

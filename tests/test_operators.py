@@ -298,3 +298,24 @@ def test_decile_starts_match_the_decile_rule():
         dec = {r: (0 if n <= 1 else max(0, -(-(10 * (r - 1)) // (n - 1)) - 1)) for r in ranks}
         expected = [min(r for r in ranks if dec[r] == j) for j in range(1, 10) if j in dec.values()]
         assert prof.decile_starts(n) == expected, n
+
+
+def test_role_projections(spark):
+    from riskflow.operators import projections as pj
+
+    df = spark.createDataFrame(
+        [(1, 2.0, "KE", "T", 3, 0.5, 1, 0.0, "mobile")],
+        "TransactionID long, TransactionAmt double, country string, M1 string, C1 long, id_01 double, "
+        "isFraud int, flagged_for_review double, DeviceType string")
+    assert pj.columns_by_role(df, "id") == ["id_01"]
+    assert pj.columns_by_role(df, "counter") == ["C1"]
+    assert pj.columns_by_role(df, "flag") == ["M1"]
+    assert pj.columns_by_role(df, "numeric") == ["TransactionAmt", "C1", "id_01", "flagged_for_review"]
+    assert pj.columns_by_role(df, "categorical") == ["country", "DeviceType"]
+    assert pj.select_by_role(df, "flag").columns == ["TransactionID", "M1"]
+    assert pj.drop_non_features(df).columns == ["TransactionID", "TransactionAmt", "id_01", "isFraud", "DeviceType"]
+    aligned = pj.align_features(df, ["id_01", "missing_one", "TransactionAmt"])
+    assert aligned.columns == ["TransactionID", "id_01", "missing_one", "TransactionAmt"]
+    assert aligned.first().missing_one is None
+    rows = spark.createDataFrame([(k,) for k in (5, 3, 9, 1, 7, 2)], "TransactionID long")
+    assert [r[0] for r in pj.preview(rows, 3).collect()] == [1, 2, 3]
