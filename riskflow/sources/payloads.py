@@ -54,9 +54,10 @@ def explode_records(requests: DataFrame, keep: tuple[str, ...] = (PAYLOAD_KEY, "
     """One row per record of an accepted request: ``record_index`` (0-based), parsed fields, ``_reason``."""
     accepted = requests.where(F.col("_reason").isNull())
     exploded = accepted.select(*keep, F.posexplode("_records").alias("record_index", "_record"))
+    # Each record is parsed once into a text map; every column then reads the map.
     fields = F.from_json(F.col("_record"), "map<string,string>")
-    cols = {name: typed_from_text(fields.getItem(name), typ) for name, typ in cfg.UNLABELLED_SCHEMA}
     out = exploded.withColumn("_fields", F.when(_is_object(F.col("_record")), fields))
+    cols = {name: typed_from_text(F.col("_fields").getItem(name), typ) for name, typ in cfg.UNLABELLED_SCHEMA}
     out = out.select(*keep, F.col("record_index").cast("int").alias("record_index"), "_fields",
                      *[F.when(F.col("_fields").isNotNull(), c).alias(n) for n, c in cols.items()])
     reason = F.when(F.col("_fields").isNull(), "record is not a JSON object").when(
