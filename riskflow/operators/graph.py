@@ -2,16 +2,17 @@
 
 The graph is bipartite: card1 values on one side, cleaned device strings on
 the other, an edge wherever a transaction of the card has a session on the
-device. Components are found by iterative minimum-label propagation expressed
-as joins and grouped minimums over the distinct edge table; each round is
-checkpointed into the shared folder so lineage stays short, and the loop runs
-until no label changes. A device shared by very many cards only costs a
-grouped minimum, which is partial-aggregated map-side.
+device. Components are found with alternating large-star and small-star
+rounds over the distinct edge table, each a few joins and grouped minimums;
+each round is checkpointed into the shared folder so lineage stays short, and
+the loop runs until the edges stop changing. A device shared by very many
+cards only costs a grouped minimum (partial-aggregated map-side) and one edge
+per card, never all pairs of its cards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow import config as cfg
@@ -31,34 +32,71 @@ def card_device_edges(txns: DataFrame, sessions: DataFrame, card: str = "card1")
     return cards.join(devices, cfg.KEY).select("card", "device").distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(card, label) with label = smallest card in the card's component.
+def _node(kind: int, card: Column | None, device: Column | None) -> Column:
+    """A graph node as an orderable struct; cards (kind 0) sort before devices (kind 1)."""
+    return F.struct(F.lit(kind).alias("kind"), (card if card is not None else F.lit(None)).cast("double").alias("card"),
+                    (device if device is not None else F.lit(None)).cast("string").alias("device"))
 
-    ``nodes`` has one ``card`` column (distinct), ``edges`` (card, device).
+
+def _symmetric(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node links its larger neighbours to the smallest node of its closed neighbourhood."""
+    sym = _symmetric(edges)
+    mins = sym.groupBy("src").agg(F.min("dst").alias("_m"))
+    return sym.join(mins, "src").where(F.col("dst") > F.col("src")).select(
+        F.col("dst").alias("src"), F.least("src", "_m").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node links itself and its smaller neighbours to the smallest of them."""
+    sym = _symmetric(edges)
+    down = sym.where(F.col("dst") <= F.col("src"))
+    mins = down.groupBy("src").agg(F.min("dst").alias("_m"))
+    relinked = down.join(mins, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    own = mins.select("src", F.col("_m").alias("dst"))
+    return relinked.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node on an edge: root is the smallest node of its component.
+
+    ``edges`` has struct columns ``src`` and ``dst``. Alternating large-star and
+    small-star rounds turn every component into a star around its smallest node
+    in O(log^2 n) rounds; each round is joins and grouped minimums only, never
+    all pairs of a group, and is checkpointed into the shared folder. The loop
+    ends when a round leaves the edge set unchanged.
     """
-    labels = materialize(nodes.select("card", F.col("card").alias("label")))
-    edges = materialize(edges)
+    current = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
     while True:
-        device_min = edges.join(labels, "card").groupBy("device").agg(F.min("label").alias("dlabel"))
-        via_device = edges.join(device_min, "device").groupBy("card").agg(F.min("dlabel").alias("nlabel"))
-        updated = labels.join(via_device, "card", "left").select(
-            "card", F.least(F.col("label"), F.coalesce("nlabel", "label")).alias("label"),
-            (F.coalesce("nlabel", "label") < F.col("label")).alias("_changed"))
-        updated = materialize(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+        nxt = materialize(_small_star(_large_star(current)))
+        unchanged = nxt.exceptAll(current).limit(1).count() == 0 and current.exceptAll(nxt).limit(1).count() == 0
+        current = nxt
+        if unchanged:
+            break
+    # In a star every edge joins a node to the root; roots themselves appear only as targets.
+    sym = _symmetric(current)
+    roots = sym.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("root"))
+    return roots.select(F.col("src").alias("node"), "root")
 
 
 def shared_entity_components(txns: DataFrame, sessions: DataFrame, card: str = "card1") -> DataFrame:
     """Per card1: its component id (smallest card1 in it), cards and devices in the component."""
     nodes = txns.where(F.col(card).isNotNull()).select(F.col(card).alias("card")).distinct()
     edges = card_device_edges(txns, sessions, card)
-    labels = connected_components(nodes, edges)
-    cards_per = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_cards"))
-    devices_per = edges.join(labels, "card").select("device", "label").distinct().groupBy("label").agg(
-        F.count(F.lit(1)).cast("bigint").alias("component_devices"))
-    return labels.join(cards_per, "label").join(devices_per, "label", "left").select(
-        F.col("card").alias(card), F.col("label").alias("component_id"), "component_cards",
+    graph = edges.select(_node(0, F.col("card"), None).alias("src"), _node(1, None, F.col("device")).alias("dst"))
+    roots = connected_components(graph)
+    # Every device touches a card and cards sort first, so a root is always the component's smallest card.
+    labelled = roots.select(F.col("node.kind").alias("kind"), F.col("node.card").alias("card"),
+                            F.col("root.card").alias("label"))
+    card_labels = nodes.join(labelled.where(F.col("kind") == 0).select("card", "label"), "card", "left").select(
+        "card", F.coalesce("label", "card").alias("label"))
+    sizes = labelled.groupBy("label").agg(
+        F.count(F.when(F.col("kind") == 0, 1)).cast("bigint").alias("component_cards"),
+        F.count(F.when(F.col("kind") == 1, 1)).cast("bigint").alias("component_devices"))
+    return card_labels.join(sizes, "label", "left").select(
+        F.col("card").alias(card), F.col("label").alias("component_id"),
+        F.coalesce("component_cards", F.lit(1).cast("bigint")).alias("component_cards"),
         F.coalesce("component_devices", F.lit(0).cast("bigint")).alias("component_devices"))

@@ -74,3 +74,19 @@ def test_shared_entity_components_brute_force(spark, data_root):
     got = {r.card1: (r.component_id, r.component_cards, r.component_devices)
            for r in queries.shared_entity_components(spark, folder).collect()}
     assert got == want
+
+
+def test_components_on_a_long_chain(spark):
+    from riskflow.operators.graph import shared_entity_components
+
+    # A chain card0 - dev0 - card1 - dev1 - ... joins all cards into one group; card 99 stays alone.
+    n = 40
+    txns = [(i, float(1000 - i)) for i in range(n)] + [(500, 99.0)]
+    sessions = [(i, f" Dev{i} ") for i in range(n)] + [(i + 1, f"dev{i}") for i in range(n - 1)]
+    t = spark.createDataFrame(txns, "TransactionID long, card1 double")
+    s = spark.createDataFrame(sessions, "TransactionID long, DeviceInfo string")
+    out = {r.card1: r for r in shared_entity_components(t, s).collect()}
+    assert len(out) == n + 1
+    assert {r.component_id for c, r in out.items() if c != 99.0} == {float(1000 - n + 1)}
+    assert out[1000.0].component_cards == n and out[1000.0].component_devices == n
+    assert (out[99.0].component_id, out[99.0].component_cards, out[99.0].component_devices) == (99.0, 1, 0)
