@@ -1,76 +1,111 @@
-"""A Parquet table keyed by TransactionID with idempotent, versioned commits.
+"""A Parquet table keyed by TransactionID with idempotent, bucketed copy-on-write commits.
 
-Each commit writes a complete new version under ``<root>/v=<n>/`` and then a
-commit record ``<root>/_commits/<n>.json`` naming the increment it applied.
-Readers use the highest committed version, so a commit that dies half-way is
-invisible, and applying an increment whose id is already recorded is a no-op:
-re-running a merge, or replaying a stream micro-batch, changes nothing.
+Rows live in hash buckets of the key. A commit rewrites only the buckets its
+keys touch, under a new version folder ``<root>/v=<n>/_bucket=<b>/``, and then
+writes a commit record ``<root>/_commits/<n>.json`` naming the increment it
+applied and the current folder of every bucket. Readers use the highest
+committed version, so a commit that dies half-way is invisible; applying an
+increment whose id is already recorded is a no-op, so re-running a merge or
+replaying a stream micro-batch changes nothing. A merge costs the size of the
+touched buckets, not of the table.
 """
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_BUCKET = "_bucket"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, key: str):
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
         self.spark = spark
         self.root = root
         self.key = key
+        self.buckets = buckets
 
-    def _commits(self) -> list[tuple[int, str]]:
+    def _commits(self) -> list[tuple[int, str, dict[str, str]]]:
         try:
-            rows = self.spark.read.schema("version bigint, increment string").option(
+            rows = self.spark.read.schema("version bigint, increment string, paths string").option(
                 "recursiveFileLookup", "true").json(os.path.join(self.root, "_commits")).collect()
         except AnalysisException:
             return []
-        return sorted((int(r["version"]), r["increment"]) for r in rows if r["version"] is not None)
+        return sorted((int(r["version"]), r["increment"], json.loads(r["paths"] or "{}"))
+                      for r in rows if r["version"] is not None)
 
-    def version(self) -> int | None:
+    def _latest(self) -> tuple[int, dict[str, str]] | None:
         commits = self._commits()
-        return commits[-1][0] if commits else None
+        return (commits[-1][0], commits[-1][2]) if commits else None
+
+    def version(self) -> int | None:
+        latest = self._latest()
+        return latest[0] if latest else None
 
     def applied(self, increment: str) -> bool:
-        return any(inc == increment for _, inc in self._commits())
+        return any(inc == increment for _, inc, _ in self._commits())
 
-    def read(self) -> DataFrame | None:
-        v = self.version()
-        if v is None:
+    def bucket_of(self):
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """The current rows (of the given buckets only, when given); None when there are none."""
+        latest = self._latest()
+        if latest is None:
+            return None
+        paths = latest[1]
+        chosen = [paths[str(b)] for b in buckets if str(b) in paths] if buckets is not None else list(paths.values())
+        if not chosen:
             return None
-        return self.spark.read.parquet(os.path.join(self.root, f"v={v}"))
+        return self.spark.read.parquet(*chosen)
 
-    def commit(self, rows: DataFrame, increment: str) -> bool:
-        """Write ``rows`` as the next version, recording ``increment``; False if already applied."""
-        if self.applied(increment):
-            return False
-        v = (self.version() or 0) + 1
-        rows.write.mode("overwrite").parquet(os.path.join(self.root, f"v={v}"))
-        record = self.spark.createDataFrame([(v, increment)], "version bigint, increment string")
-        record.coalesce(1).write.mode("overwrite").json(os.path.join(self.root, "_commits", str(v)))
+    def _touched(self, rows: DataFrame) -> list[int]:
+        # At most one row per bucket comes back, so this is bounded by the bucket count.
+        return sorted(r[0] for r in rows.select(self.bucket_of().alias(_BUCKET)).distinct().collect())
+
+    def _commit(self, rows: DataFrame, increment: str) -> bool:
+        latest = self._latest()
+        version = (latest[0] if latest else 0) + 1
+        paths = dict(latest[1]) if latest else {}
+        folder = os.path.join(self.root, f"v={version}")
+        rows.withColumn(_BUCKET, self.bucket_of()).write.mode("overwrite").partitionBy(_BUCKET).parquet(folder)
+        written = self.spark.read.parquet(folder)
+        for b in sorted(r[0] for r in written.select(_BUCKET).distinct().collect()):
+            paths[str(b)] = os.path.join(folder, f"{_BUCKET}={b}")
+        record = self.spark.createDataFrame([(version, increment, json.dumps(paths, sort_keys=True))],
+                                            "version bigint, increment string, paths string")
+        record.coalesce(1).write.mode("overwrite").json(os.path.join(self.root, "_commits", str(version)))
         return True
 
     def replace_rows(self, updates: DataFrame, increment: str) -> bool:
         """Replace the rows whose key appears in ``updates`` (adding new keys), as one commit."""
-        current = self.read()
+        if self.applied(increment):
+            return False
+        current = self.read(self._touched(updates))
         if current is None:
             merged = updates
         else:
             kept = current.join(updates.select(self.key), self.key, "left_anti")
             merged = kept.unionByName(updates.select(*current.columns))
-        return self.commit(merged, increment)
+        return self._commit(merged, increment)
 
     def merge_with(self, increment_rows: DataFrame, combine, increment: str) -> bool:
-        """Combine stored rows of the touched keys with ``increment_rows`` via ``combine`` and commit."""
+        """Combine stored rows of the touched keys with ``increment_rows`` via ``combine`` and commit.
+
+        Only the touched buckets are read and rewritten; their other keys are
+        carried over unchanged.
+        """
         if self.applied(increment):
             return False
-        current = self.read()
+        current = self.read(self._touched(increment_rows))
         if current is None:
-            return self.commit(combine(increment_rows), increment)
-        touched = current.join(increment_rows.select(self.key).distinct(), self.key, "left_semi")
+            return self._commit(combine(increment_rows), increment)
+        keys = increment_rows.select(self.key).distinct()
+        touched = current.join(keys, self.key, "left_semi")
         combined = combine(touched.unionByName(increment_rows.select(*current.columns)))
-        kept = current.join(increment_rows.select(self.key).distinct(), self.key, "left_anti")
-        return self.commit(kept.unionByName(combined.select(*current.columns)), increment)
-
+        kept = current.join(keys, self.key, "left_anti")
+        return self._commit(kept.unionByName(combined.select(*current.columns)), increment)

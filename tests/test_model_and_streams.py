@@ -137,3 +137,19 @@ def test_full_model_beats_chance_on_holdout(spark, sf001):
     scores = jobs.validation_fold_scores(spark, sf001)
     auc = roc_auc(scores, "fraud_probability").first()[0]
     assert auc >= 0.65
+
+
+def test_keyed_table_rewrites_only_touched_buckets(spark):
+    from riskflow.sources.keyed_table import KeyedTable
+
+    root = tempfile.mkdtemp(prefix="riskflow-keyed-")
+    table = KeyedTable(spark, root, "k", buckets=8)
+    table.replace_rows(spark.createDataFrame([(i, float(i)) for i in range(100)], "k long, v double"), "first")
+    before = table._latest()[1]
+    table.replace_rows(spark.createDataFrame([(3, -3.0)], "k long, v double"), "second")
+    after = table._latest()[1]
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1
+    rows = {r.k: r.v for r in table.read().collect()}
+    assert len(rows) == 100 and rows[3] == -3.0 and rows[4] == 4.0
+    assert not table.replace_rows(spark.createDataFrame([(3, 9.0)], "k long, v double"), "second")
