@@ -1,4 +1,4 @@
-"""Fitted reference lookups: amount medians and categorical value shares.
+"""Fitted lookups: amount medians and categorical value shares.
 
 Both are fitted once on labelled rows and stored as small long-format tables,
 ``(level, group_value, median_amount, n)`` and ``(column_name, value, n,
