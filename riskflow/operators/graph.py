@@ -72,7 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
     while True:
         nxt = materialize(_small_star(_large_star(current)))
-        unchanged = nxt.exceptAll(current).limit(1).count() == 0 and current.exceptAll(nxt).limit(1).count() == 0
+        unchanged = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).limit(1).count() == 0
         current = nxt
         if unchanged:
             break

@@ -25,6 +25,7 @@ from riskflow.operators.identity import (
     session_state,
     session_state_exprs,
 )
+from riskflow.session import materialize
 from riskflow.sources.keyed_table import KeyedTable
 from riskflow.sources.tables import conform_sessions, stream_source_path
 
@@ -43,7 +44,8 @@ def stored_aggregate(spark: SparkSession, root: str) -> DataFrame | None:
 def upsert_sessions(spark: SparkSession, root: str, sessions: DataFrame, increment_id: str) -> bool:
     """Merge newly arrived session rows into the stored aggregate; False when already merged."""
     table = KeyedTable(spark, root, cfg.KEY)
-    increment_state = session_state(conform_sessions(sessions))
+    # The increment's state is read several times by the merge, so it is checkpointed once.
+    increment_state = materialize(session_state(conform_sessions(sessions)))
 
     def combine(states: DataFrame) -> DataFrame:
         merged = merge_session_state(states.select(cfg.KEY, *STATE_COLUMNS))
@@ -70,8 +72,13 @@ def run_session_aggregate_stream(spark: SparkSession, source_path: str, root: st
     table = KeyedTable(spark, root, cfg.KEY)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(finalize_session_state(batch), cfg.KEY)
-        table.replace_rows(rows, f"stream-batch-{batch_id}")
+        # The micro-batch feeds several actions of the commit, so it is computed once.
+        batch.persist()
+        try:
+            rows = batch.join(finalize_session_state(batch), cfg.KEY)
+            table.replace_rows(rows, f"stream-batch-{batch_id}")
+        finally:
+            batch.unpersist()
 
     query = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(write_batch).trigger(availableNow=True).start())
