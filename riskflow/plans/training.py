@@ -64,7 +64,8 @@ def importance_frame(spark: SparkSession, pairs: list[tuple[str, float]]) -> Dat
 
 
 def model_summary(labelled: DataFrame, unlabelled: DataFrame, validation: DataFrame,
-                  scale_pos_weight: float, validation_scores: DataFrame, importance: DataFrame) -> DataFrame:
+                  scale_pos_weight: float, validation_scores: DataFrame, importance: DataFrame,
+                  n_features: int = len(cfg.MODEL_FEATURES)) -> DataFrame:
     """One-row summary: sizes, fraud rates, class weight, holdout metrics, best threshold, top features."""
     sizes = labelled.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_train"),
@@ -88,7 +89,7 @@ def model_summary(labelled: DataFrame, unlabelled: DataFrame, validation: DataFr
                      .alias("top_25_features"))
     return sizes.crossJoin(ap).crossJoin(auc).crossJoin(best).crossJoin(top).select(
         "rows_train", "rows_test",
-        F.lit(len(cfg.MODEL_FEATURES)).cast("bigint").alias("features_before_imputation"),
+        F.lit(n_features).cast("bigint").alias("features_before_imputation"),
         "train_fraud_rate", "validation_fraud_rate",
         F.lit(float(scale_pos_weight)).alias("scale_pos_weight"),
         F.col("average_precision").alias("validation_pr_auc"),
@@ -99,14 +100,17 @@ def model_summary(labelled: DataFrame, unlabelled: DataFrame, validation: DataFr
 
 def train(spark: SparkSession, labelled: DataFrame, unlabelled: DataFrame, sessions: DataFrame, out_dir: str,
           params: dict | None = None, valid_share: float = cfg.VALIDATION_SHARE,
-          fit_lookups_on_training_fold: bool = False) -> TrainingRun:
+          fit_lookups_on_training_fold: bool = False, features: list[str] | None = None) -> TrainingRun:
     """Run the whole training job into ``out_dir`` and return the saved bundle.
 
     ``labelled`` and ``unlabelled`` must be conformed transactions and
     ``sessions`` conformed sessions. With ``fit_lookups_on_training_fold`` the
     amount medians and category shares are fitted on the training fold only,
-    so validation rows do not shape their own features.
+    so validation rows do not shape their own features. ``features`` picks a
+    subset of the model inputs (for instance without the raw time); the bundle
+    records it and scoring follows it.
     """
+    features = list(features or cfg.MODEL_FEATURES)
     boundary = split_boundary(labelled, valid_share)
     is_train = in_training_fold(boundary)
     training_raw = labelled.where(is_train)
@@ -119,13 +123,13 @@ def train(spark: SparkSession, labelled: DataFrame, unlabelled: DataFrame, sessi
 
     train_features = build_features(training_raw, session_agg, refs, keep=(cfg.LABEL,))
     train_features = _persisted(train_features, os.path.join(out_dir, "work", "train_features"))
-    impute = fit_impute_medians(train_features, cfg.MODEL_FEATURES)
+    impute = fit_impute_medians(train_features, features)
     weights = train_features.agg(
         F.count(F.when(F.col(cfg.LABEL) == 0, 1)).alias("neg"),
         F.count(F.when(F.col(cfg.LABEL) == 1, 1)).alias("pos")).first()
     scale_pos_weight = weights["neg"] / max(weights["pos"], 1)
 
-    model = train_classifier(apply_impute(train_features, impute), cfg.MODEL_FEATURES, scale_pos_weight, params)
+    model = train_classifier(apply_impute(train_features, impute), features, scale_pos_weight, params)
 
     valid_features = apply_impute(build_features(validation_raw, session_agg, refs, keep=(cfg.LABEL,)), impute)
     validation_scores = _persisted(
@@ -137,22 +141,23 @@ def train(spark: SparkSession, labelled: DataFrame, unlabelled: DataFrame, sessi
     best = ev.best_threshold(read_output(spark, out_dir, "threshold_screen")).first()
     threshold = float(best["threshold"]) if best is not None else None
 
-    pairs = feature_importance(model, cfg.MODEL_FEATURES)
+    pairs = feature_importance(model, features)
     importance = importance_frame(spark, pairs)
     write_csv(importance.orderBy(F.col("gain_importance").desc(), F.col("feature").asc()),
               os.path.join(out_dir, "feature_importance"))
-    write_csv(spark.createDataFrame([(f,) for f in cfg.ENGINEERED_FEATURE_LIST], "feature string"),
+    engineered = [f for f in cfg.ENGINEERED_FEATURE_LIST if f in features]
+    write_csv(spark.createDataFrame([(f,) for f in engineered], "feature string"),
               os.path.join(out_dir, "engineered_features"))
 
     test_features = apply_impute(build_features(unlabelled, session_agg, refs), impute)
     write_scores(predict_probability(model, test_features), os.path.join(out_dir, "scores"))
 
     summary = model_summary(labelled, unlabelled, validation_raw, scale_pos_weight, validation_scores,
-                            read_output(spark, out_dir, "feature_importance"))
+                            read_output(spark, out_dir, "feature_importance"), len(features))
     write_json(summary, os.path.join(out_dir, "model_summary"))
 
     bundle = Bundle(model=model, medians=refs.medians, frequencies=refs.frequencies,
-                    session_aggregate=session_agg, features=list(cfg.MODEL_FEATURES), impute_medians=impute,
+                    session_aggregate=session_agg, features=features, impute_medians=impute,
                     threshold=threshold, scale_pos_weight=scale_pos_weight,
                     extra={"split_boundary": list(boundary) if boundary else None})
     save_bundle(bundle, os.path.join(out_dir, "bundle"))

@@ -153,3 +153,23 @@ def test_keyed_table_rewrites_only_touched_buckets(spark):
     rows = {r.k: r.v for r in table.read().collect()}
     assert len(rows) == 100 and rows[3] == -3.0 and rows[4] == 4.0
     assert not table.replace_rows(spark.createDataFrame([(3, 9.0)], "k long, v double"), "second")
+
+
+def test_training_without_raw_time(spark, sf001):
+    out = tempfile.mkdtemp(prefix="riskflow-train-subset-")
+    features = [f for f in cfg.MODEL_FEATURES if f != cfg.TIME]
+    run = train_from_folder_subset(spark, sf001, out, features)
+    outs = load_outputs(spark, run.out_dir)
+    assert outs["feature_importance"].count() == 78
+    assert outs["model_summary"].first().features_before_imputation == 78
+    assert run.bundle.features == features
+    t = Tables(spark, sf001)
+    scored = score_transactions(run.bundle, t.unlabelled(), t.sessions())
+    assert scored.count() == t.unlabelled().count()
+
+
+def train_from_folder_subset(spark, folder, out, features):
+    from riskflow.plans.training import train
+
+    t = Tables(spark, folder)
+    return train(spark, t.labelled(), t.unlabelled(), t.sessions(), out, QUICK, features=features)
