@@ -14,6 +14,7 @@ LABEL = "isFraud"
 REVIEW_FLAG = "flagged_for_review"
 COUNTRY = "country"
 CHANNEL = "channel"
+CARD_BANK = "card_bank"
 
 # Counter, match-flag and session-attribute columns.
 C_COLS = [f"C{i}" for i in range(1, 9)]

@@ -30,6 +30,11 @@ def channel_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
     return prof.segment_fraud_rate(Tables(spark, folder).labelled(), cfg.CHANNEL)
 
 
+def issuer_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Which card issuers carry the most fraud: rows, fraud rate and median amount per issuer."""
+    return prof.segment_fraud_rate(Tables(spark, folder).labelled(), cfg.CARD_BANK)
+
+
 def channel_risk_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel: fraud rate, median amount, amount unusualness and mean session count."""
     t = Tables(spark, folder)
