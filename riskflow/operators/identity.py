@@ -210,3 +210,41 @@ def identity_coverage(tables: dict[str, DataFrame], sessions: DataFrame) -> Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def clean_device(c: str | Column = "DeviceInfo") -> Column:
+    """Device string for grouping: lower case, trailing ``build/...`` suffix dropped, trimmed.
+
+    Lower-case copies, trailing blanks and firmware build suffixes of the same
+    device then fall together; an empty result is NULL.
+    """
+    s = F.regexp_replace(F.lower(F.col(c) if isinstance(c, str) else c), r"\s*build/.*$", "")
+    s = F.trim(s)
+    return F.when(F.length(s) > 0, s)
+
+
+def device_reputation(txns: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per cleaned device string: labelled transactions seen on it, their fraud count and rate.
+
+    A transaction counts once per device however many sessions link them.
+    Distinct (device, transaction) pairs are formed before the join, so exact
+    repeats and multi-session transactions shrink map-side, and the pair
+    shuffle hashes on both columns: a device on a third of all sessions still
+    spreads over many tasks. The per-device counts are partial-aggregated.
+    """
+    pairs = (
+        sessions.select(clean_device().alias("device"), cfg.KEY)
+        .where(F.col("device").isNotNull())
+        .distinct()
+    )
+    linked = pairs.join(txns.select(cfg.KEY, cfg.LABEL, cfg.AMOUNT), cfg.KEY, "inner")
+    return (
+        linked.groupBy("device")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_transactions"),
+            F.count(F.when(F.col(cfg.LABEL) == 1, 1)).cast("bigint").alias("fraud_count"),
+            F.avg(F.col(cfg.LABEL).cast("double")).alias("fraud_rate"),
+            F.coalesce(F.sum(cfg.AMOUNT), F.lit(0.0)).cast("double").alias("amount_total"),
+        )
+        .orderBy(F.col("fraud_count").desc(), F.col("n_transactions").desc(), F.col("device").asc())
+    )

@@ -57,6 +57,12 @@ def identity_profile(spark: SparkSession, folder: str) -> DataFrame:
     return idn.identity_profile(Tables(spark, folder).sessions())
 
 
+def device_reputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud history per cleaned device string, over labelled transactions linked through sessions."""
+    t = Tables(spark, folder)
+    return idn.device_reputation(t.labelled(), t.sessions())
+
+
 def identity_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Key granularity of the session feed."""
     return idn.identity_key_audit(Tables(spark, folder).sessions())

@@ -11,7 +11,7 @@ from riskflow.operators import evaluation as ev
 from riskflow.operators import monitoring as mon
 from riskflow.operators import ordering
 from riskflow.operators import profiling as prof
-from riskflow.operators.identity import aggregate_sessions, attach_sessions
+from riskflow.operators.identity import aggregate_sessions, attach_sessions, device_reputation
 from riskflow.operators.references import amount_features, fit_amount_medians, fit_category_frequencies, frequency_encode
 from riskflow.operators.split import chronological_split
 from riskflow.session import ROWS_PER_TASK_CONF
@@ -319,3 +319,17 @@ def test_role_projections(spark):
     assert aligned.first().missing_one is None
     rows = spark.createDataFrame([(k,) for k in (5, 3, 9, 1, 7, 2)], "TransactionID long")
     assert [r[0] for r in pj.preview(rows, 3).collect()] == [1, 2, 3]
+
+
+def test_device_reputation(spark):
+    labelled = txns(spark, [(1, 1, 10.0, 1), (2, 2, 20.0, 0), (3, 3, None, 1), (4, 4, 5.0, 0)],
+                    "TransactionID long, TransactionDT long, TransactionAmt double, isFraud int")
+    # Made-up device strings: case copies, trailing blanks, a build suffix, empty and NULL.
+    sessions = conform_sessions(spark.createDataFrame(
+        [(1, "SM-G930V Build/NRD90M"), (1, "sm-g930v"), (1, "sm-g930v"), (2, "SM-G930V  "),
+         (3, "Windows"), (3, "   "), (4, None), (9, "windows"), (2, "iOS Device")],
+        "TransactionID long, DeviceInfo string"))
+    got = {r.device: (r.n_transactions, r.fraud_count, r.fraud_rate, r.amount_total)
+           for r in device_reputation(labelled, sessions).collect()}
+    assert got == {"sm-g930v": (2, 1, 0.5, 30.0), "windows": (1, 1, 1.0, 0.0),
+                   "ios device": (1, 0, 0.0, 20.0)}
