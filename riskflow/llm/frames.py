@@ -8,8 +8,10 @@ neither clash nor be shuffled. A null text counts as the empty text.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +43,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keep_texts(docs: DataFrame, wanted: Callable[[], Callable[[list[str]], np.ndarray]]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text passes a test made once in each task.
+
+    The test gets texts (null: empty) and returns one boolean each. No shuffle.
+    """
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = wanted()
+        for b in batches:
+            yield b.filter(pa.array(passes([t or "" for t in b.column("text").to_pylist()])))
+
+    return docs.mapInArrow(chosen, docs.schema)

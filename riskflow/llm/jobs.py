@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.llm import language, packing, repeats, simhash, tokens, toxicity
+from riskflow.llm import embedding_groups, language, neighbours, packing, pieces, repeats, simhash, tokens, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -67,4 +67,20 @@ def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats passages of 100 bytes seen earlier, and a digest of the rest."""
-    return repeats.remove_repeats(_table(spark, sf_dir, "documents"), keep_text=False)
+    return repeats.measure_repeats(_table(spark, sf_dir, "documents"))
+
+
+def linked_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return embedding_groups.linked_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one, by inner product."""
+    return neighbours.nearest(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's piece ids, and whether decoding them gives back its text (it always should)."""
+    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.encode(_table(spark, sf_dir, "documents"), vocabulary)

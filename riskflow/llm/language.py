@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.llm.frames import by_bytes, texts
+from riskflow.llm.frames import by_bytes, keep_texts, texts
 
 UNDETERMINED = "und"
 # Rows of the hashed n-gram table.
@@ -161,6 +161,25 @@ def fit(labelled: DataFrame, max_docs: int = 20_000, text_col: str = "text", lan
     return LanguageModel(languages, np.log(grams / grams.sum(axis=0)).astype(np.float32), allowed)
 
 
+def label_texts(model: LanguageModel, rows: list[str], penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of all words of the texts in order: each one's text and language; and each text's words per language."""
+    k, scores, text_of, done = len(model.languages), [], [], 0
+    for group in by_bytes(rows, [len(t) for t in rows], _GROUP_CHARS) if k else ():
+        words = read_words(group)
+        scores.append(word_scores(model, words))
+        text_of.append(words.texts + done)
+        done += len(group)
+    owner = np.concatenate([np.zeros(0, dtype=np.int64), *text_of])
+    labels = label_words(np.concatenate([np.zeros((0, max(k, 1)), dtype=np.float32), *scores]), owner, len(rows), penalty)
+    votes = np.bincount(owner * max(k, 1) + labels, minlength=len(rows) * max(k, 1)).reshape(len(rows), max(k, 1))
+    return owner, labels, votes
+
+
+def with_language(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> DataFrame:
+    """The rows, with all their columns, whose text :func:`identify` finds a language for."""
+    return keep_texts(docs, lambda: lambda batch: label_texts(model, batch, penalty)[2].any(axis=1))
+
+
 def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> DataFrame:
     """Per document: lang_pred, score and the spans of the text in one language.
 
@@ -176,16 +195,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> Da
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         k = len(model.languages)
         for b in batches:
-            rows, scores, text_of, done = b.column("text").to_pylist(), [], [], 0
-            for group in by_bytes(rows, [len(t) for t in rows], _GROUP_CHARS) if k else ():
-                words = read_words(group)
-                scores.append(word_scores(model, words))
-                text_of.append(words.texts + done)
-                done += len(group)
-            owner = np.concatenate([np.zeros(0, dtype=np.int64), *text_of])
-            labels = label_words(np.concatenate([np.zeros((0, max(k, 1)), dtype=np.float32), *scores]), owner,
-                                 len(rows), penalty)
-            votes = np.bincount(owner * max(k, 1) + labels, minlength=len(rows) * max(k, 1)).reshape(len(rows), -1)
+            rows = b.column("text").to_pylist()
+            owner, labels, votes = label_texts(model, rows, penalty)
             total = votes.sum(axis=1)
             pred = np.where(total > 0, votes.argmax(axis=1), k)
             # Runs of equal (text, language).

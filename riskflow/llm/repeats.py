@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from riskflow.llm.frames import by_bytes, stored, texts
 from riskflow.llm.suffix_sort import prefix_classes, sort_strings
@@ -44,8 +45,11 @@ def _mix(h: np.ndarray) -> np.ndarray:
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random number for each byte, and the powers of an odd base and of its inverse."""
     base, n = 0xD1342543DE82EF95, 2 * _BLOCK + 2 * LENGTH
-    powers = [np.cumprod(np.concatenate([[1], np.full(n, b, dtype=np.uint64)]), dtype=np.uint64)
-              for b in (base, pow(base, -1, 1 << 64))]
+    powers = []
+    for b in (base, pow(base, -1, 1 << 64)):
+        factors = np.full(n + 1, b, dtype=np.uint64)
+        factors[0] = 1
+        powers.append(np.cumprod(factors))
     return np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64), *powers
 
 
@@ -252,38 +256,65 @@ def _cut(text: bytes, spans: list[int] | None) -> tuple[bytes, int]:
     return np.frombuffer(text, dtype=np.uint8)[keep].tobytes(), int((np.diff(keep.astype(np.int8), prepend=1) == -1).sum())
 
 
-def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
-    """Per document: n_bytes, n_removed, n_spans, kept_sha256 and, on request, the bytes that stay (``kept``).
+def _spans(known: DataFrame) -> DataFrame:
+    """(doc_id, spans): what to remove of each document that repeats anything."""
+    total = known.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(1, -(-total // _BUCKET_BYTES))
+    found = stored(repeated_anchors(known, buckets), "repeats")
+    spans = found.where(~F.col("open")).select("doc_id", "span").unionByName(
+        partial_repeats(known, found.where("open"), buckets))
+    return spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
+
+
+def _comparable(docs: DataFrame) -> DataFrame:
+    return texts(docs).where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
+
+
+def measure_repeats(docs: DataFrame) -> DataFrame:
+    """Per document: n_bytes, n_removed, n_spans (runs of removed bytes) and kept_sha256 (of the bytes that stay).
 
     Removed is each byte covered by a string of 100 bytes that also starts
     earlier: in a document with a smaller doc_id, or earlier in the same one.
     Strings overlap freely, never cross documents, and are judged on the input.
     Null and empty texts have 0 bytes. Rows without a doc_id have no place in the
     order and stay whole; repeated rows of one doc_id count as one document.
-    ``kept`` may begin or end within a character that was cut.
     """
-    whole = texts(docs)
-    known = whole.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    total = known.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    buckets = max(1, -(-total // _BUCKET_BYTES))
-    found = stored(repeated_anchors(known, buckets), "repeats")
-    spans = found.where(~F.col("open")).select("doc_id", "span").unionByName(
-        partial_repeats(known, found.where("open"), buckets))
-    per_doc = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = b.column("bytes").to_pylist()
-            kept = [_cut(t, s) for t, s in zip(rows, b.column("spans").to_pylist(), strict=True)]
-            columns = {"doc_id": b.column("doc_id"), "n_bytes": pa.array([len(t) for t in rows], pa.int64()),
-                       "n_removed": pa.array([len(t) - len(k) for t, (k, _) in zip(rows, kept, strict=True)], pa.int64()),
-                       "n_spans": pa.array([n for _, n in kept], pa.int64()),
-                       "kept_sha256": pa.array([hashlib.sha256(k).hexdigest() for k, _ in kept], pa.string())}
-            if keep_text:
-                columns["kept"] = pa.array([k for k, _ in kept], pa.binary())
-            yield pa.RecordBatch.from_pydict(columns)
-
-    return whole.join(per_doc, "doc_id", "left").select(
+            rows = []
+            for text, spans in zip(b.column("bytes").to_pylist(), b.column("spans").to_pylist(), strict=True):
+                kept, n = _cut(text, spans)
+                rows.append((len(text), len(text) - len(kept), n, hashlib.sha256(kept).hexdigest()))
+            columns = zip(*rows, strict=True) if rows else ([], [], [], [])
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [b.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
+                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    return texts(docs).join(_spans(_comparable(docs)), "doc_id", "left").select(
         "doc_id", F.col("text").cast("binary").alias("bytes"), "spans").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-        + ", kept binary" * keep_text)
+        measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """The same rows and columns, with the repeated passages taken out of ``text``.
+
+    What counts as repeated is told in :func:`measure_repeats`. A character that
+    a removed passage cuts in two goes as a whole; null texts stay null.
+    """
+    spans = _spans(_comparable(docs)).select(F.col("doc_id").alias("id"), "spans")
+    rows = docs.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id") == F.col("id"), "left")
+    kept = StructType([StructField("row", docs.select(F.struct("*").alias("row")).schema["row"].dataType)])
+    text_at = docs.columns.index("text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            row = b.column("row")
+            fields = row.flatten()
+            fields[text_at] = pa.array(
+                [t if t is None or not s else _cut(t.encode(), s)[0].decode("utf-8", "ignore")
+                 for t, s in zip(fields[text_at].to_pylist(), b.column("spans").to_pylist(), strict=True)], row.type[text_at].type)
+            yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays(fields, fields=list(row.type))], names=["row"])
+
+    return rows.select("row", "spans").mapInArrow(cut, kept).select("row.*")

@@ -93,3 +93,13 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, segments
     members = materialize(rooted.select("fp", "root").join(named, "root").select("fp", "component_id"))
     return hashed.join(members, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def one_of_each(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
+    """The rows, with all their columns, without those near-duplicate to a document with a smaller doc_id.
+
+    One document of each group that :func:`near_duplicates` finds stays; rows
+    without a doc_id stay.
+    """
+    dropped = near_duplicates(docs, words, max_bits).where(F.col("doc_id") != F.col("component_id"))
+    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

@@ -10,6 +10,7 @@ score.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.llm.frames import by_bytes, texts
+from riskflow.llm.frames import by_bytes, keep_texts, texts
 from riskflow.llm.term_automaton import EXACT, FUZZY, STEM, TermAutomaton
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -79,8 +80,9 @@ class TermCounter:
 def learn_terms(sample: DataFrame, max_terms: int = 400) -> tuple[list[str], list[str]]:
     """Terms and stems from (text, toxic) rows, at most ``max_terms`` of each, the most frequent first.
 
-    An entry stands in at least three toxic texts, after at least three
-    different words, and is at least twenty times as frequent in toxic texts.
+    An entry is at least twenty times as frequent in toxic texts, stands there
+    after at least three different words, and in so many of them that a word
+    without any bearing would do so once in a million.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +115,12 @@ def learn_terms(sample: DataFrame, max_terms: int = 400) -> tuple[list[str], lis
 
     sizes = sample.groupBy("toxic").count().collect()
     n = {r["toxic"]: r["count"] for r in sizes}
+    share = max(n.get(1, 0), 1) / max(sum(n.values()), 2)
+    enough = max(3, math.ceil(math.log(1e-6) / math.log(min(share, 0.5))))
     ratio = F.lit(20.0 * max(n.get(1, 0), 1) / max(n.get(0, 0), 1))
     rows = sample.mapInArrow(count, "entry string, toxic long, clean long, contexts long").groupBy("entry").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("contexts").alias("contexts")).where(
-        (F.col("toxic") >= 3) & (F.bit_count("contexts") >= 3) & (F.col("toxic") >= ratio * (F.col("clean") + 0.5)))
+        (F.col("toxic") >= enough) & (F.bit_count("contexts") >= 3) & (F.col("toxic") >= ratio * (F.col("clean") + 0.5)))
     stem = F.col("entry").endswith("*")
     found = [[r["entry"] for r in rows.where(kind).orderBy(F.desc("toxic"), "entry").limit(max_terms).collect()]
              for kind in (~stem, stem)]
@@ -172,6 +176,20 @@ def fit(labelled: DataFrame, max_docs: int = 40_000, window: int = 60) -> Toxici
     return ToxicityModel(terms, stems, weights)
 
 
+def _scores(model: ToxicityModel, features: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(model.weights[0] + _damped(features) @ model.weights[1:], -30, 30)))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, window: int = 60) -> DataFrame:
+    """The rows, with all their columns, whose text scores below 0.5; null and empty texts stay."""
+
+    def wanted():
+        counter = TermCounter(model.terms, model.stems, window)
+        return lambda batch: _scores(model, counter.features(batch)) < 0.5
+
+    return keep_texts(docs, wanted)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, window: int = 60) -> DataFrame:
     """Per document: score (0 to 1), predicted (1 from 0.5 on) and the hits of each kind.
 
@@ -184,7 +202,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, window: int = 60) -> D
         counter = TermCounter(model.terms, model.stems, window)
         for b in batches:
             x = counter.features(b.column("text").to_pylist())
-            score = 1 / (1 + np.exp(-np.clip(model.weights[0] + _damped(x) @ model.weights[1:], -30, 30)))
+            score = _scores(model, x)
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32)),
                  *(pa.array(c.astype(np.int64)) for c in x.T)],
