@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.llm import embedding_groups, language, neighbours, packing, pieces, repeats, simhash, tokens, toxicity
+from riskflow.llm import (
+    embedding_groups, language, neighbours, packing, pieces, repeats, scoring, simhash, tokens, toxicity,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -84,3 +86,10 @@ def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives back its text (it always should)."""
     vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return pieces.encode(_table(spark, sf_dir, "documents"), vocabulary)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log-probability under a model of nine folds in ten, beside that of plain word counts."""
+    scores = scoring.score_documents(_table(spark, sf_dir, "documents"), fold(10) != 0, tokenizer_file("word_bpe_49k.json"))
+    return scores.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score")
