@@ -50,8 +50,7 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fitted_toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The toxicity model of the labelled documents in four folds of five."""
-    known = labels.where((fold(5) != 0) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit(docs, labels.where(fold(5) != 0))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

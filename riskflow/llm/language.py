@@ -23,7 +23,9 @@ UNDETERMINED = "und"
 # Rows of the hashed n-gram table.
 BUCKETS = 1 << 16
 # Characters scored at a time.
-_GROUP_CHARS = 1 << 20
+_GROUP_CHARS = 1 << 19
+# Bytes of text whose words are labelled together.
+_LABELLED_BYTES = 12 << 20
 
 # First code points of script ranges, and the script from there on (0: letters shared by many scripts).
 _SCRIPTS = [(0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
@@ -175,6 +177,15 @@ def label_texts(model: LanguageModel, rows: list[str], penalty: float) -> tuple[
     return owner, labels, votes
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of bounded text, since a whole batch's word scores are labelled together."""
+    for b in batches:
+        at = 0
+        for group in by_bytes(range(len(b)), b.column("n").to_pylist(), _LABELLED_BYTES):
+            yield b.slice(at, len(group))
+            at += len(group)
+
+
 def with_language(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> DataFrame:
     """The rows, with all their columns, whose text :func:`identify` finds a language for."""
     return keep_texts(docs, lambda: lambda batch: label_texts(model, batch, penalty)[2].any(axis=1))
@@ -194,7 +205,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> Da
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         k = len(model.languages)
-        for b in batches:
+        for b in _parts(batches):
             rows = b.column("text").to_pylist()
             owner, labels, votes = label_texts(model, rows, penalty)
             total = votes.sum(axis=1)
@@ -212,4 +223,4 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> Da
                  pa.array(votes.max(axis=1) / np.maximum(total, 1)), lists],
                 names=["doc_id", "lang_pred", "score", "spans"])
 
-    return texts(docs).mapInArrow(predict, f"doc_id long, lang_pred string, score double, {spans}")
+    return texts(docs).withColumn("n", F.octet_length("text")).mapInArrow(predict, f"doc_id long, lang_pred string, score double, {spans}")

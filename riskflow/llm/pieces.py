@@ -19,7 +19,7 @@ from riskflow.llm.frames import by_bytes, texts
 
 SPACE = "▁"  # stands for the space before a word
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_REMEMBERED, _GROUP_CHARS, _WORDS = 400_000, 8 << 20, 20_000
+_REMEMBERED, _GROUP_CHARS, _WORDS = 150_000, 2 << 20, 10_000
 
 
 @dataclass(frozen=True)

@@ -30,10 +30,10 @@ _ANCHOR = 24
 _CORE = (LENGTH + _ANCHOR) // 2
 _OUTER = LENGTH - _CORE
 # Bytes read at a time; longer texts are read in blocks that overlap by LENGTH - 1.
-_BLOCK = 1 << 21
+_BLOCK = 1 << 19
 # Bytes of text behind one group of anchors, which one task sorts.
 _BUCKET_BYTES = 16 << 20
-_PLACE_BITS = 23  # of a position among the bytes read at a time
+_PLACE_BITS = 21  # of a position among the bytes read at a time
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -134,8 +134,9 @@ def repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         for b in batches:
             rows = list(zip(b.column("doc_id").to_pylist(), b.column("bytes").to_pylist(), strict=True))
             blocks = list(_blocks(rows))
-            for group in by_bytes(blocks, [len(x[2]) for x in blocks], _BLOCK):
-                found, first = _first_of_each(find_anchors(group))
+            parts = [find_anchors(group) for group in by_bytes(blocks, [len(x[2]) for x in blocks], _BLOCK)]
+            if parts:
+                found, first = _first_of_each(np.concatenate(parts, axis=1))
                 own = first == np.arange(len(first))
                 # Only the first of equal surroundings is compared with other tasks'; the others are settled.
                 settled = _removed(found[:, ~own & _later(found, first)])
@@ -150,7 +151,7 @@ def repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
                     part[2, 1:] = np.diff(part[2])  # small numbers compress well
                     payloads.append(part.tobytes())
                 if settled.size:
-                    filled = np.append(filled, group[0][0] % buckets)
+                    filled = np.append(filled, blocks[0][0] % buckets)
                     payloads.append(settled.tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(filled, pa.int64()), pa.array(payloads, pa.binary()),

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from riskflow.llm.frames import by_bytes, texts
 
 # Pieces a task remembers before it starts afresh; bounds a Python worker's memory.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 # Bytes of text handed to the tokenizer library in one call.
 BATCH_BYTES = 1 << 20
 # Bytes of text cut into pieces at a time.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 2 << 20
 
 # White space as the tokenizers' own split patterns know it.
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"

@@ -20,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.llm.frames import by_bytes, keep_texts, texts
+from riskflow.llm.frames import by_bytes, keep_texts, stored, texts
 from riskflow.llm.term_automaton import EXACT, FUZZY, STEM, TermAutomaton
 
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = (4, 5)
 _QUOTES = "\"“”„«»"
 # Words a task remembers before it starts afresh, and characters read at a time.
-_REMEMBERED, _GROUP_CHARS = 400_000, 8 << 20
+_REMEMBERED, _GROUP_CHARS = 150_000, 2 << 20
 # What each text is scored on: hits by kind in plain use, and hits within quotation.
 FEATURES = ("exact", "fuzzy", "stem", "quoted")
 
@@ -147,17 +147,19 @@ def _damped(features: np.ndarray) -> np.ndarray:
     return np.log1p(features)
 
 
-def fit(labelled: DataFrame, max_docs: int = 40_000, window: int = 60) -> ToxicityModel:
-    """Lexicon and weights from at most about ``max_docs`` rows of (text, toxic).
+def fit(docs: DataFrame, labels: DataFrame, max_docs: int = 40_000, window: int = 60) -> ToxicityModel:
+    """Lexicon and weights from the texts of at most about ``max_docs`` rows of ``labels`` (doc_id, toxic).
 
-    Rows with a null text or label teach nothing. Without both labels the model
-    finds nothing toxic.
+    The labels are sampled before they meet the texts, so they are few enough to
+    be sent to every task and no text is shuffled. Rows with a null text or label
+    teach nothing. Without both labels the model finds nothing toxic.
     """
-    known = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(
-        F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-    n = known.count()
+    drawn = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
+    n = drawn.count()
     if n > max_docs:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_docs / n))
+        drawn = drawn.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * max_docs / n))
+    known = stored(docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(
+        F.broadcast(drawn), "doc_id").select("text", "toxic"), "labelled-texts")
     terms, stems = learn_terms(known)
     if not terms and not stems:
         return ToxicityModel([], [], np.array([-5.0, 0, 0, 0, 0]))
