@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskflow import config as cfg
 from riskflow.functions.columns import bucket_by_edges
 from riskflow.operators.ordering import running_totals, weighted_medians
-from riskflow.session import materialize
+from riskflow.session import fits_broadcast, materialize
 from riskflow.operators.profiling import numeric_long
 
 
@@ -32,7 +32,8 @@ def _cumulated(counts: DataFrame, score: str, group_cols: Sequence[str] = ()) ->
     cum = running_totals(counts, [score], {"_cpos": "_pos", "_cneg": "_neg"}, group_cols)
     totals = counts.groupBy(*group_cols).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
     if group_cols:
-        return cum.join(totals, list(group_cols))
+        totals = materialize(totals)
+        return cum.join(F.broadcast(totals) if fits_broadcast(totals) else totals, list(group_cols))
     return cum.crossJoin(F.broadcast(totals))
 
 

@@ -24,7 +24,7 @@ from riskflow.operators.ordering import (
     running_total,
     weighted_medians,
 )
-from riskflow.session import materialize
+from riskflow.session import fits_broadcast, materialize
 from riskflow.operators.references import fit_amount_medians, lookup_group_median
 
 DECILES = 10
@@ -91,7 +91,8 @@ def ratio_to_own_median(txns: DataFrame, groups: Sequence[str] = (cfg.COUNTRY, c
     for g in groups:
         med = exact_medians(txns.where(F.col(g).isNotNull()).select(g, cfg.AMOUNT), cfg.AMOUNT, [g],
                             out=f"_own_{g}")
-        out = out.join(med, g, "left")
+        med = materialize(med)
+        out = out.join(F.broadcast(med) if fits_broadcast(med) else med, g, "left")
         out = out.withColumn(f"amt_vs_{g}_median", ratio_to(cfg.AMOUNT, F.col(f"_own_{g}"))).drop(f"_own_{g}")
     return out
 

@@ -25,7 +25,7 @@ from riskflow.plans.scoring import score_table, score_transactions
 from riskflow.plans.training import trained_run
 from riskflow.session import fresh_work_path
 from riskflow.sources.csv_files import first_line_per_key, parse_transaction_csv
-from riskflow.sources.payloads import PAYLOAD_KEY
+from riskflow.sources.payloads import PAYLOAD_KEY, parse_score_payloads
 from riskflow.sources.sinks import read_output, write_csv
 from riskflow.sources.tables import Tables
 from riskflow.streaming import identity as stream_identity
@@ -126,6 +126,26 @@ def score_csv_drop(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "scores"))
 
 
+def csv_line_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each line of the dropped CSV files: its TransactionID, or why it was quarantined."""
+    accepted, quarantine = parse_transaction_csv(Tables(spark, folder).csv_lines())
+    return accepted.select("file_name", "line_no", cfg.KEY, F.lit(None).cast("string").alias("reason")).unionByName(
+        quarantine.select("file_name", "line_no", F.lit(None).cast("bigint").alias(cfg.KEY), "reason"))
+
+
+def payload_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each scoring request and record: its TransactionID, or why it was rejected.
+
+    A request rejected as a whole has no record_index.
+    """
+    accepted, bad_requests, bad_records = parse_score_payloads(
+        Tables(spark, folder).payloads().dropDuplicates([PAYLOAD_KEY]))
+    rejected = bad_requests.withColumn("record_index", F.lit(None).cast("int")).select(
+        PAYLOAD_KEY, "record_index", "reason").unionByName(bad_records.select(PAYLOAD_KEY, "record_index", "reason"))
+    return accepted.select(PAYLOAD_KEY, "record_index", cfg.KEY, F.lit(None).cast("string").alias("reason")).unionByName(
+        rejected.select(PAYLOAD_KEY, "record_index", F.lit(None).cast("bigint").alias(cfg.KEY), "reason"))
+
+
 def _current_session_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """Aggregate of the current session table, persisted once so streams join a fixed table."""
     path = fresh_work_path(spark, "session-aggregate")
@@ -171,15 +191,18 @@ def stream_identity_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_identity_aggregate(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored session aggregate after merging the session feed into an empty table.
+    """The stored session aggregate after merging the session feed in two increments.
 
-    The feed is merged as one increment named after its input files, so
-    running the job again on the same table changes nothing.
+    Sessions of one transaction can arrive in either, so the second increment
+    updates rows of the first. Each is named after its input files, so merging
+    it again changes nothing.
     """
     out = fresh_work_path(spark, "session-upsert")
     sessions = Tables(spark, folder).raw("identity_sessions")
-    increment = "files:" + ",".join(sorted(sessions.inputFiles()))
-    stream_identity.upsert_sessions(spark, out, sessions, increment)
+    files = ",".join(sorted(sessions.inputFiles()))
+    half = F.pmod(F.xxhash64(*sessions.columns), F.lit(2))
+    for part in (0, 1):
+        stream_identity.upsert_sessions(spark, out, sessions.where(half == part), f"files:{files}:{part}")
     return stream_identity.stored_aggregate(spark, out)
 
 

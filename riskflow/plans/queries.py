@@ -310,10 +310,10 @@ def behavioural_signal_report(spark: SparkSession, folder: str) -> DataFrame:
         "c_total": (labelled, ft.counter_total()),
     }
     for name, (df, value) in signals.items():
-        lift = prof.decile_lift(df, value).where(F.col("decile").isin(0, 9))
+        lift = prof.decile_lift(df, value)
         sections.append(long(lift, f"decile_lift:{name}", F.col("decile"), ["n", "fraud_rate", "value_min",
                                                                              "value_max"]))
-    top = univariate_screen(labelled).orderBy(F.col("best_univariate_ap").desc(), F.col("feature")).limit(10)
+    top = univariate_screen(labelled).orderBy(F.col("best_univariate_ap").desc(), F.col("feature")).limit(15)
     sections.append(long(top, "univariate_screen", F.col("feature"), ["best_univariate_ap"]))
     out = sections[0]
     for s in sections[1:]:

@@ -170,23 +170,32 @@ def train_from_folder(spark: SparkSession, folder: str, out_dir: str, params: di
     return train(spark, t.labelled(), t.unlabelled(), t.sessions(), out_dir, params)
 
 
+# A lasting, shared folder for trained models.
+MODEL_DIR_CONF = "riskflow.model.dir"
+
+
 def _fingerprint(spark: SparkSession, folder: str, params: dict | None) -> str:
     t = Tables(spark, folder)
-    files = []
-    for name in ("txn_train", "txn_test", "identity_sessions"):
-        files.extend(sorted(t.raw(name).inputFiles()))
+    paths = [f for name in ("txn_train", "txn_test", "identity_sessions") for f in t.raw(name).inputFiles()]
+    # Sizes and times tell replaced files from the ones a model was trained on; the content is not read.
+    files = sorted((r["path"], r["length"], str(r["modificationTime"])) for r in spark.read.format("binaryFile").load(
+        paths).select("path", "length", "modificationTime").collect())
     text = json.dumps({"files": files, "params": params or {}, "gbt": cfg.GBT_PARAMS}, sort_keys=True)
     return hashlib.sha256(text.encode()).hexdigest()[:20]
 
 
 def trained_run(spark: SparkSession, folder: str, params: dict | None = None) -> TrainingRun:
-    """The training run for ``folder`` under the session's work folder, trained once and reused.
+    """The training run for ``folder``, trained once and reused while its files stay the same.
+
+    Runs lie in the folder that ``riskflow.model.dir`` names, where later
+    sessions find them, or else in this session's work folder.
 
     Jobs that need the model (scoring, importances, summary) share one run per
     input folder and parameter set; a run only counts once its completion
     marker has been written, so an interrupted run is simply redone.
     """
-    out_dir = work_path(spark, "fraud-model", _fingerprint(spark, folder, params))
+    root = spark.conf.get(MODEL_DIR_CONF, None) or work_path(spark, "fraud-model")
+    out_dir = os.path.join(root, _fingerprint(spark, folder, params))
     marker = os.path.join(out_dir, DONE_MARKER)
     if path_exists(spark, marker):
         return TrainingRun(out_dir, load_bundle(spark, os.path.join(out_dir, "bundle")))

@@ -3,12 +3,13 @@
 Jobs that must materialise intermediate data (to cut lineage or to freeze a
 range partitioning) write into the folder the cluster names in
 ``spark.checkpoint.dir``. Only when a session has none, as in local runs and
-tests, does :func:`work_root` create a private one.
+tests, does :func:`work_root` create a private one; on a cluster it refuses to.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,6 +41,8 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     local = tempfile.mkdtemp(prefix="riskflow-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
@@ -71,7 +74,7 @@ def materialize_small(df: DataFrame) -> DataFrame:
     the optimizer sees its real size when choosing a broadcast.
     """
     work_root(df.sparkSession)
-    return df.coalesce(1).checkpoint(eager=True)
+    return df.repartition(1).checkpoint(eager=True)  # an exchange, so that the aggregation below stays parallel
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:

@@ -14,16 +14,18 @@ a quarantine output with file name, line number and reason.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow import config as cfg
+from riskflow.session import fits_broadcast, materialize_small
 from riskflow.sources.payloads import typed_from_text
 
 # One CSV field per match: a double-quoted field (quotes doubled inside) or a run of non-commas,
-# each preceded by the line start or a comma. Matching is linear in the line length.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# each preceded by a comma; the line gets one in front. Possessive repeats keep long fields off the stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def null_if_missing_token(text: Column) -> Column:
@@ -44,7 +46,7 @@ def unquote(text: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line; the quote-aware split only runs on lines that contain a quote."""
-    quote_aware = F.transform(F.regexp_extract_all(line, F.lit(_FIELD), F.lit(1)), unquote)
+    quote_aware = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), unquote)
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
@@ -72,6 +74,9 @@ def parse_transaction_csv(lines: DataFrame, schema: Sequence[tuple[str, str]] =
     headers = lines.where(F.col("line_no") == 1).select(F.col("file_name").alias("_hf"), header.alias("_header"))
     headers = headers.select("_hf", F.size("_header").alias("_width"), *[
         F.array_position("_header", n).cast("int").alias(f"_pos_{n}") for n, _ in schema])
+    headers = materialize_small(headers)  # one row per file
+    if fits_broadcast(headers):
+        headers = F.broadcast(headers)
     data = lines.where(F.col("line_no") > 1).join(headers, F.col("file_name") == F.col("_hf"), "left")
     data = data.withColumn("_fields", split_fields(F.col("line")))
     bad_shape = (
@@ -107,15 +112,23 @@ def first_line_per_key(accepted: DataFrame, key: str = cfg.KEY) -> DataFrame:
 def read_headed_csv(spark: SparkSession, path: str, schema: Sequence[tuple[str, str]]) -> DataFrame:
     """Read headed CSV files with every field as text, then map missing tokens to NULL and cast.
 
-    Columns are matched by the header name of the files (one column order per read).
+    Columns are matched by header name. Files are grouped by their header line
+    and each group is read by its own, so files may order columns differently; a
+    column that only some files have is NULL for the others.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    present = set(raw.columns)
-    cols = []
-    for name, typ in schema:
-        if name in present:
-            cols.append(typed_from_text(null_if_missing_token(F.col(name)), typ).alias(name))
-    return raw.select(*cols)
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.monotonically_increasing_id().alias("at"),
+                                         F.col("_metadata.file_block_start").alias("start"))
+    heads = lines.where(F.col("start") == 0).groupBy("file").agg(F.min_by("value", "at").alias("head"))
+    parts = []
+    for row in heads.groupBy("head").agg(F.collect_list("file").alias("files")).collect():
+        raw = spark.read.option("header", True).option("escape", '"').csv(sorted(row["files"]))
+        parts.append(raw.select(*[typed_from_text(null_if_missing_token(F.col(name)), typ).alias(name)
+                                  for name, typ in schema if name in raw.columns]))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"{name} {typ}" for name, typ in schema))
+    whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return whole.select(*[name for name, _ in schema if name in whole.columns])
 
 
 def read_transaction_csv(spark: SparkSession, path: str, labelled: bool | None = None) -> DataFrame:

@@ -27,11 +27,13 @@ def _is_object(text: Column) -> Column:
 
 
 def typed_from_text(text: Column, typ: str) -> Column:
-    """Cast JSON/CSV field text to ``typ``; whole numbers written as 12.0 still become integers."""
+    """Cast JSON/CSV field text to ``typ``; 12.0 still becomes an integer, 12.7 becomes NULL."""
     if typ == "string":
         return text
     if typ in ("bigint", "int"):
-        return F.coalesce(text.try_cast(typ), text.try_cast("double").try_cast(typ))
+        whole = text.try_cast("double")
+        return F.when(F.coalesce(whole == F.floor(whole), F.lit(True)),
+                      F.coalesce(F.when(~text.contains("."), text.try_cast(typ)), whole.try_cast(typ)))
     return nan_to_null(text.try_cast(typ))
 
 

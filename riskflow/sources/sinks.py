@@ -47,7 +47,7 @@ def write_scores(scores: DataFrame, path: str, probability: str = "fraud_probabi
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
@@ -60,7 +60,7 @@ def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     path = os.path.join(out_dir, name)
     try:
         if fmt == "csv":
-            return spark.read.schema(schema).option("header", True).csv(path)
+            return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
         return spark.read.schema(schema).json(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)

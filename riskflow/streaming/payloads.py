@@ -1,8 +1,7 @@
 """Score JSON scoring requests as a stream, and count their quality per source.
 
-The request stream is deduplicated on ``payload_id`` within a watermark on
-``received_at`` (a redelivered request repeats its whole row, arrival time
-included), parsed with the same code as the batch path, joined to static
+The request stream is deduplicated on ``payload_id`` however late a request
+arrives: the ids seen are kept for good, in a state store on disk. It is parsed with the same code as the batch path, joined to static
 lookups and session features, and scored by the bundle's model loaded once
 per query. Scores and rejects go to append-only file sinks whose checkpoints
 make the output exactly-once across restarts. Quality counts are a
@@ -24,7 +23,8 @@ from riskflow.sources.payloads import PAYLOAD_KEY, parse_score_payloads, payload
 from riskflow.sources.tables import stream_source_path
 
 PAYLOAD_SCHEMA = "payload_id bigint, received_at timestamp, source string, body string"
-DEDUP_WATERMARK = "1 day"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SCORED_COLUMNS = [PAYLOAD_KEY, "record_index", cfg.KEY, "fraud_probability", "threshold", "recommended_action"]
 
 
@@ -36,8 +36,9 @@ def read_payload_stream(spark: SparkSession, source_path: str, max_files_per_tri
 
 
 def deduplicate_stream(payloads: DataFrame) -> DataFrame:
-    """Drop redelivered requests; the state for an id is kept for the watermark delay."""
-    return payloads.withWatermark("received_at", DEDUP_WATERMARK).dropDuplicatesWithinWatermark([PAYLOAD_KEY])
+    """Drop redelivered requests. Without a watermark no request is ever too late to count."""
+    payloads.sparkSession.conf.set(STATE_STORE_CONF, DISK_STATE_STORE)
+    return payloads.dropDuplicates([PAYLOAD_KEY])
 
 
 def score_payloads(bundle: Bundle, payloads: DataFrame, session_agg: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,7 +84,7 @@ def run_payload_quality_stream(spark: SparkSession, source_path: str, out_dir: s
     target = os.path.join(out_dir, "quality")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(target)
+        batch.repartition(1).write.mode("overwrite").parquet(target)
 
     query = (counts.writeStream.outputMode("complete")
              .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "quality"))
