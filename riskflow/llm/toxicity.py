@@ -36,7 +36,7 @@ FEATURES = ("exact", "fuzzy", "stem", "quoted")
 class ToxicityModel:
     terms: list[str]
     stems: list[str]
-    weights: np.ndarray  # intercept, then one for each of FEATURES
+    weights: np.ndarray  # intercept, then one for each column of _damped
 
 
 def quoted(text: str, start: int, end: int, window: int) -> bool:
@@ -70,11 +70,16 @@ class TermCounter:
         return out
 
     def _count(self, text: str, row: np.ndarray) -> None:
+        """Counts distinct words, so that one repeated word weighs once; as quoted only if it always is."""
         lowered = text.lower()
+        found: dict[str, int] = {}
         for m in _WORD.finditer(lowered):
             kind = self._known[m[0]]
-            if kind:
-                row[3 if quoted(lowered, m.start(), m.end(), self._window) else {EXACT: 0, FUZZY: 1, STEM: 2}[kind]] += 1
+            if kind and found.get(m[0], 3) == 3:
+                plain = {EXACT: 0, FUZZY: 1, STEM: 2}[kind]
+                found[m[0]] = 3 if quoted(lowered, m.start(), m.end(), self._window) else plain
+        for column in found.values():
+            row[column] += 1
 
 
 def learn_terms(sample: DataFrame, max_terms: int = 400) -> tuple[list[str], list[str]]:
@@ -144,7 +149,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 50
 
 
 def _damped(features: np.ndarray) -> np.ndarray:
-    return np.log1p(features)
+    """What the regression sees: all plain hits, a misspelling as half a hit, then what sets the kinds apart."""
+    exact, fuzzy, stem, in_quotes = features.T
+    return np.log1p(np.column_stack([exact + 0.5 * fuzzy + stem, fuzzy, stem, in_quotes]))
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_docs: int = 40_000, window: int = 60) -> ToxicityModel:
@@ -193,7 +200,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, window: int = 60) -> Da
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, window: int = 60) -> DataFrame:
-    """Per document: score (0 to 1), predicted (1 from 0.5 on) and the hits of each kind.
+    """Per document: score (0 to 1), predicted (1 from 0.5 on) and the distinct words found of each kind.
 
     Null and empty texts have no hits and get the score of a text without any.
     Repeated rows and null ids stay; an empty table gives an empty result. One
