@@ -86,7 +86,7 @@ def learn_terms(sample: DataFrame, max_terms: int = 400) -> tuple[list[str], lis
     """Terms and stems from (text, toxic) rows, at most ``max_terms`` of each, the most frequent first.
 
     An entry is at least twenty times as frequent in toxic texts, stands there
-    after at least three different words, and in so many of them that a word
+    after about six different words at least, and in so many of them that a word
     without any bearing would do so once in a million.
     """
 
@@ -125,7 +125,7 @@ def learn_terms(sample: DataFrame, max_terms: int = 400) -> tuple[list[str], lis
     ratio = F.lit(20.0 * max(n.get(1, 0), 1) / max(n.get(0, 0), 1))
     rows = sample.mapInArrow(count, "entry string, toxic long, clean long, contexts long").groupBy("entry").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("contexts").alias("contexts")).where(
-        (F.col("toxic") >= enough) & (F.bit_count("contexts") >= 3) & (F.col("toxic") >= ratio * (F.col("clean") + 0.5)))
+        (F.col("toxic") >= enough) & (F.bit_count("contexts") >= min(enough, 6)) & (F.col("toxic") >= ratio * (F.col("clean") + 0.5)))
     stem = F.col("entry").endswith("*")
     found = [[r["entry"] for r in rows.where(kind).orderBy(F.desc("toxic"), "entry").limit(max_terms).collect()]
              for kind in (~stem, stem)]
@@ -136,7 +136,7 @@ def learn_terms(sample: DataFrame, max_terms: int = 400) -> tuple[list[str], lis
     return [t for t in terms if not any(t.startswith(s) for s in shared)], shared
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 50) -> np.ndarray:
+def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 50) -> np.ndarray:
     """Weights by Newton's method, intercept first; both classes weigh the same."""
     x = np.column_stack([np.ones(len(x)), x])
     share = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) / max(len(y), 1)
