@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,17 @@ from riskflow.llm.frames import by_bytes, texts
 
 SPACE = "▁"  # stands for the space before a word
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_REMEMBERED, _GROUP_CHARS, _WORDS = 150_000, 2 << 20, 10_000
+_REMEMBERED, _GROUP_CHARS, _WORDS = 400_000, 2 << 20, 10_000
+_UNMATCHED = np.uint64(0x110000)  # no character has this code
+_LOW = np.uint64((1 << 20) - 1)
+_INSIDE = -2  # marks a place within a piece
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    pieces: list[str]  # "" for control pieces
-    scores: list[float]
-    bytes_: list[int]  # ids of the pieces for the byte values 0 to 255
+    pieces: tuple[str, ...]  # "" for control pieces
+    scores: tuple[float, ...]
+    bytes_: tuple[int, ...]  # ids of the pieces for the byte values 0 to 255
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -36,8 +40,8 @@ def read_vocabulary(path: str) -> Vocabulary:
     model = SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())
     special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i) for i in ids]
-    return Vocabulary(["" if s else model.id_to_piece(i) for i, s in zip(ids, special, strict=True)],
-                      [model.get_score(i) for i in ids], [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+    return Vocabulary(tuple("" if s else model.id_to_piece(i) for i, s in zip(ids, special, strict=True)),
+                      tuple(model.get_score(i) for i in ids), tuple(model.piece_to_id(f"<0x{b:02X}>") for b in range(256)))
 
 
 def _hashes(code: np.ndarray) -> np.ndarray:
@@ -72,6 +76,8 @@ class PieceCoder:
         order = np.argsort(keys)
         self._keys, self._ids = keys[order], np.array(ids)[order]
         self._scores = np.array(vocabulary.scores)[self._ids]
+        self._maybe = np.zeros(int(_LOW) + 1, dtype=bool)  # spares most substrings the search among the keys
+        self._maybe[self._keys & _LOW] = True
         # Spelling a character in bytes costs more than any piece, byte by byte.
         self._byte_score = float(self._scores.min()) - 10.0
         self._plain = [p.replace(SPACE, " ").encode() for p in vocabulary.pieces]
@@ -83,42 +89,50 @@ class PieceCoder:
         """Ids of words of one length, as little-endian 32-bit numbers."""
         code = _codes(words)
         n, length = code.shape
-        best = np.full((n, length + 1), -np.inf)
-        best[:, 0] = 0
-        start, piece = np.zeros((n, length + 1), dtype=np.int64), np.full((n, length + 1), -1)
         size = 1 + (code > 0x7F) + (code > 0x7FF).astype(np.int64) + (code > 0xFFFF)
+        # A space sign that is part of the text itself must not decode to a space, so no piece may match it.
+        code[:, 1:][code[:, 1:] == ord(SPACE)] = _UNMATCHED
+        code = np.ascontiguousarray(code.T)
+        best = np.full((length + 1, n), -np.inf)
+        best[0] = 0
+        start, piece = np.zeros((length + 1, n), dtype=np.int32), np.full((length + 1, n), -1, dtype=np.int32)
         for begin in range(length):
+            spelled = best[begin] + self._byte_score * size[:, begin]
+            better = spelled > best[begin + 1]
+            best[begin + 1][better], start[begin + 1][better], piece[begin + 1][better] = spelled[better], begin, -1
             h = np.zeros(n, dtype=np.uint64)
             for end in range(begin + 1, min(begin + self._longest, length) + 1):
-                h = (h ^ code[:, end - 1]) * _BASE
+                h = (h ^ code[end - 1]) * _BASE
                 h ^= h >> np.uint64(32)
-                at = np.minimum(np.searchsorted(self._keys, h), len(self._keys) - 1)
-                score = np.where(self._keys[at] == h, best[:, begin] + self._scores[at], -np.inf)
-                found = self._ids[at]
-                if end == begin + 1:
-                    spelled = best[:, begin] + self._byte_score * size[:, begin]
-                    # A space sign that is part of the text itself must not decode to a space.
-                    literal = (code[:, begin] == ord(SPACE)) & (begin > 0)
-                    score = np.where(literal, -np.inf, score)
-                    found = np.where(spelled > score, -1, found)
-                    score = np.maximum(score, spelled)
-                elif begin or end > 1:
-                    inner = (code[:, max(begin, 1):end] == ord(SPACE)).any(axis=1)
-                    score = np.where(inner, -np.inf, score)
-                better = score > best[:, end]
-                best[better, end], start[better, end], piece[better, end] = score[better], begin, found[better]
-        out = []
-        for i, word in enumerate(words):
+                row = np.flatnonzero(self._maybe[h & _LOW])
+                at = np.minimum(np.searchsorted(self._keys, h[row]), len(self._keys) - 1)
+                score = best[begin][row] + self._scores[at]
+                better = (self._keys[at] == h[row]) & (score > best[end][row])
+                row, at = row[better], at[better]
+                best[end][row], start[end][row], piece[end][row] = score[better], begin, self._ids[at]
+        return self._walk_back(words, start, piece)
+
+    def _walk_back(self, words: list[str], start: np.ndarray, piece: np.ndarray) -> list[bytes]:
+        """The ids along each word's backpointers; all words step back together."""
+        n, length = len(words), len(start) - 1
+        chosen = np.full((n, length), _INSIDE, dtype=np.int32)  # by the place where a piece begins
+        row, end = np.arange(n), np.full(n, length)
+        while len(row):
+            begin = start[end, row]
+            chosen[row, begin] = piece[end, row]
+            row, end = row[begin > 0], begin[begin > 0]
+        real = chosen >= 0
+        ends = 4 * np.cumsum(real.sum(axis=1))
+        flat = chosen[real].astype("<i4").tobytes()
+        out = [flat[a:z] for a, z in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+        for i in np.flatnonzero((chosen == -1).any(axis=1)).tolist():
             ids: list[int] = []
-            end = length
-            while end:
-                if piece[i, end] >= 0:
-                    ids.append(int(piece[i, end]))
-                else:
-                    plain = " " if end == 1 else word[end - 1]
-                    ids += [self._bytes[b] for b in reversed(plain.encode())]
-                end = int(start[i, end])
-            out.append(np.array(ids[::-1], dtype="<i4").tobytes())
+            for place, p in enumerate(chosen[i].tolist()):
+                if p >= 0:
+                    ids.append(p)
+                elif p == -1:
+                    ids += [self._bytes[b] for b in (words[i][place] if place else " ").encode()]
+            out[i] = np.array(ids, dtype="<i4").tobytes()
         return out
 
     def encode(self, batch: list[str]) -> list[bytes]:
@@ -140,6 +154,12 @@ class PieceCoder:
         return b"".join(map(self._plain.__getitem__, ids.tolist()))[1:].decode()
 
 
+@lru_cache(maxsize=1)
+def coder_of(vocabulary: Vocabulary) -> PieceCoder:
+    """One coder for all tasks that a Python worker runs."""
+    return PieceCoder(vocabulary)
+
+
 def _lists(parts: list[bytes]) -> pa.ListArray:
     offsets = np.cumsum([0, *(len(p) // 4 for p in parts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), dtype="<i4")))
@@ -154,7 +174,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(vocabulary)
+        coder = coder_of(vocabulary)
         for b in batches:
             rows, at = b.column("text").to_pylist(), 0
             for group in by_bytes(rows, [len(t) for t in rows], _GROUP_CHARS):
@@ -172,7 +192,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, piece_ids, text): the texts that rows of piece ids stand for; null ids give the empty text."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(vocabulary)
+        coder = coder_of(vocabulary)
         for b in batches:
             ids = b.column("piece_ids")
             flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *(len(x) if x is not None else 0 for x in ids)])
