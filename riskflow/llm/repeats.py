@@ -6,7 +6,9 @@ stand and only one position in about forty travels. Anchors that occur once
 are done. Where an anchor's whole surroundings repeat, all but the first
 occurrence go. Only where they differ in part are the surroundings themselves
 gathered and sorted, forwards and backwards, by deep-shallow suffix sorting;
-the sorted prefixes then tell exactly which passages repeat.
+the sorted prefixes then tell exactly which passages repeat. An anchor with very
+many different surroundings, as where a licence ends before each document's own
+text, would bring them all to one task; its passages are compared one by one.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ _OUTER = LENGTH - _CORE
 _BLOCK = 1 << 19
 # Bytes of text behind one group of anchors, which one task sorts.
 _BUCKET_BYTES = 16 << 20
+# Different surroundings of one anchor that one task may compare.
+_COMMON = 5000
 _PLACE_BITS = 21  # of a position among the bytes read at a time
 
 
@@ -60,11 +64,12 @@ def _blocks(rows: list[tuple[int, bytes]]) -> Iterator[tuple[int, int, bytes]]:
             yield doc, start, text[start:start + _BLOCK + LENGTH - 1]
 
 
-def find_anchors(blocks: list[tuple[int, int, bytes]]) -> np.ndarray:
+def find_anchors(blocks: list[tuple[int, int, bytes]], common: np.ndarray) -> np.ndarray:
     """Rows of (anchor hash, surroundings hash, doc, place), one for each run of passages with the same anchor.
 
     ``place`` packs the first passage's start, the anchor's distance from it,
-    and how many further passages the run has.
+    and how many further passages the run has. Where the anchor is one of
+    ``common``, each passage is a run and its own anchor.
     """
     bytes_, powers, inverse = _tables()
     data = np.frombuffer(b"".join(b for _, _, b in blocks), dtype=np.uint8)
@@ -94,11 +99,19 @@ def find_anchors(blocks: list[tuple[int, int, bytes]]) -> np.ndarray:
     start, stop = np.flatnonzero(first), np.flatnonzero(last)
     at = anchor[start]
     shape = ((at - start) << 8 | (stop - start)).astype(np.int64)
+    name = grams[at]
+    if len(common):
+        split = np.isin(name.view(np.int64), common)
+        sizes_of = (stop - start + 1)[split]
+        single = np.arange(sizes_of.sum()) + np.repeat(start[split] - np.cumsum(sizes_of) + sizes_of, sizes_of)
+        start, stop = np.append(start[~split], single), np.append(stop[~split], single)
+        shape = np.append(shape[~split], np.zeros_like(single))
+        name = np.append(name[~split], _mix((sums[single + LENGTH] - sums[single]) * inverse[single]))
     around = _mix((sums[stop + LENGTH] - sums[start]) * inverse[start] + shape.astype(np.uint64))
     block = np.searchsorted(ends, start, "right")
     docs, starts = (np.array([b[i] for b in blocks], dtype=np.int64) for i in (0, 1))
     place = (start - (ends - sizes)[block] + starts[block]) << 16 | shape
-    return np.stack([grams[at].view(np.int64), around.view(np.int64), docs[block], place])
+    return np.stack([name.view(np.int64), around.view(np.int64), docs[block], place])
 
 
 def _first_of_each(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,8 +128,13 @@ def _later(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _removed(rows: np.ndarray) -> np.ndarray:
-    """(doc, start and length) of runs whose passages all repeat."""
-    return np.stack([rows[2], (rows[3] >> 16) << 8 | ((rows[3] & 255) + LENGTH)])
+    """(doc, start and length) of runs whose passages all repeat; neighbouring single passages become one run."""
+    rows = rows[2:, np.lexsort((rows[3], rows[2]))]
+    doc, start, more = rows[0], rows[1] >> 16, rows[1] & 255
+    joined = (np.diff(doc) == 0) & (np.diff(start) == 1) & (more[1:] == 0) & (more[:-1] == 0) & (np.diff(start >> 6) == 0)
+    first = np.flatnonzero(np.append(True, ~joined)[:len(doc)])
+    more = np.maximum(more[first], np.diff(first, append=len(doc)) - 1)
+    return np.stack([doc[first], start[first] << 8 | (more + LENGTH)])
 
 
 _FOUND = "doc_id long, span long, open boolean"
@@ -127,14 +145,41 @@ def _found(spans: np.ndarray, open_: bool) -> pa.RecordBatch:
                                       names=["doc_id", "span", "open"])
 
 
-def repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """(doc_id, span, open): removed spans, and, where open, places whose surroundings repeat in part."""
+def _anchors_of(batch: pa.RecordBatch, common: np.ndarray) -> Iterator[np.ndarray]:
+    rows = list(zip(batch.column("doc_id").to_pylist(), batch.column("bytes").to_pylist(), strict=True))
+    blocks = list(_blocks(rows))
+    for group in by_bytes(blocks, [len(x[2]) for x in blocks], _BLOCK):
+        yield find_anchors(group, common)
+
+
+def _bytes_of(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.col("text").cast("binary").alias("bytes"))
+
+
+def common_anchors(docs: DataFrame, limit: int) -> np.ndarray:
+    """Anchors with about ``limit`` different surroundings or more, counted on a share of all surroundings."""
+    one_in = max(1, limit // 20)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for rows in _anchors_of(b, np.zeros(0, dtype=np.int64)):
+                drawn = rows[:2, rows[1].view(np.uint64) % np.uint64(one_in) == 0]
+                yield pa.RecordBatch.from_arrays([pa.array(drawn[0]), pa.array(drawn[1])], names=["anchor", "around"])
+
+    drawn = _bytes_of(docs).mapInArrow(draw, "anchor long, around long").distinct()
+    found = drawn.groupBy("anchor").count().where(F.col("count") >= limit // one_in).select("anchor").collect()
+    return np.array(sorted(r["anchor"] for r in found), dtype=np.int64)
+
+
+def repeated_anchors(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
+    """(doc_id, span, open): removed spans, and, where open, places whose surroundings repeat in part.
+
+    Passages at ``common`` anchors are settled here, each by itself.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = list(zip(b.column("doc_id").to_pylist(), b.column("bytes").to_pylist(), strict=True))
-            blocks = list(_blocks(rows))
-            parts = [find_anchors(group) for group in by_bytes(blocks, [len(x[2]) for x in blocks], _BLOCK)]
+            parts = list(_anchors_of(b, common))
             if parts:
                 found, first = _first_of_each(np.concatenate(parts, axis=1))
                 own = first == np.arange(len(first))
@@ -151,7 +196,7 @@ def repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
                     part[2, 1:] = np.diff(part[2])  # small numbers compress well
                     payloads.append(part.tobytes())
                 if settled.size:
-                    filled = np.append(filled, blocks[0][0] % buckets)
+                    filled = np.append(filled, settled[0, 0] % buckets)
                     payloads.append(settled.tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(filled, pa.int64()), pa.array(payloads, pa.binary()),
@@ -175,7 +220,7 @@ def repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         out.append(_found(rows[2:, shared], True))
         return pa.Table.from_batches(out)
 
-    sent = docs.select("doc_id", F.col("text").cast("binary").alias("bytes")).mapInArrow(
+    sent = _bytes_of(docs).mapInArrow(
         send, "bucket long, payload binary, settled boolean")
     return sent.groupBy("bucket").applyInArrow(compare, _FOUND)
 
@@ -257,11 +302,11 @@ def _cut(text: bytes, spans: list[int] | None) -> tuple[bytes, int]:
     return np.frombuffer(text, dtype=np.uint8)[keep].tobytes(), int((np.diff(keep.astype(np.int8), prepend=1) == -1).sum())
 
 
-def _spans(known: DataFrame) -> DataFrame:
+def _spans(known: DataFrame, common: int) -> DataFrame:
     """(doc_id, spans): what to remove of each document that repeats anything."""
     total = known.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(1, -(-total // _BUCKET_BYTES))
-    found = stored(repeated_anchors(known, buckets), "repeats")
+    found = stored(repeated_anchors(known, buckets, common_anchors(known, common)), "repeats")
     spans = found.where(~F.col("open")).select("doc_id", "span").unionByName(
         partial_repeats(known, found.where("open"), buckets))
     return spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
@@ -271,7 +316,7 @@ def _comparable(docs: DataFrame) -> DataFrame:
     return texts(docs).where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
 
 
-def measure_repeats(docs: DataFrame) -> DataFrame:
+def measure_repeats(docs: DataFrame, common: int = _COMMON) -> DataFrame:
     """Per document: n_bytes, n_removed, n_spans (runs of removed bytes) and kept_sha256 (of the bytes that stay).
 
     Removed is each byte covered by a string of 100 bytes that also starts
@@ -279,6 +324,8 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
     Strings overlap freely, never cross documents, and are judged on the input.
     Null and empty texts have 0 bytes. Rows without a doc_id have no place in the
     order and stay whole; repeated rows of one doc_id count as one document.
+    ``common`` only divides the work: from so many different surroundings on, an
+    anchor's passages are compared one by one.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,18 +340,18 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
                 [b.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return texts(docs).join(_spans(_comparable(docs)), "doc_id", "left").select(
+    return texts(docs).join(_spans(_comparable(docs), common), "doc_id", "left").select(
         "doc_id", F.col("text").cast("binary").alias("bytes"), "spans").mapInArrow(
         measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, common: int = _COMMON) -> DataFrame:
     """The same rows and columns, with the repeated passages taken out of ``text``.
 
     What counts as repeated is told in :func:`measure_repeats`. A character that
     a removed passage cuts in two goes as a whole; null texts stay null.
     """
-    spans = _spans(_comparable(docs)).select(F.col("doc_id").alias("id"), "spans")
+    spans = _spans(_comparable(docs), common).select(F.col("doc_id").alias("id"), "spans")
     rows = docs.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id") == F.col("id"), "left")
     kept = StructType([StructField("row", docs.select(F.struct("*").alias("row")).schema["row"].dataType)])
     text_at = docs.columns.index("text")
