@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,11 +48,17 @@ def quoted(text: str, start: int, end: int, window: int) -> bool:
         sum(map(before.count, '"')) % 2 == 1 or any(before.rfind(o) > before.rfind(c) for o, c in ("“”", "„“", "«»", "»«")))
 
 
+@lru_cache(maxsize=1)
+def automaton_of(terms: tuple[str, ...], stems: tuple[str, ...]) -> TermAutomaton:
+    """One automaton for all tasks that a Python worker runs."""
+    return TermAutomaton(terms, stems)
+
+
 class TermCounter:
     """Counts a text's hits by kind; remembers what each distinct word is."""
 
     def __init__(self, terms: list[str], stems: list[str], window: int):
-        self._automaton = TermAutomaton(terms, stems)
+        self._automaton = automaton_of(tuple(terms), tuple(stems))
         self._window = window
         self._known: dict[str, int] = {}
 
@@ -82,8 +90,8 @@ class TermCounter:
             row[column] += 1
 
 
-def learn_terms(sample: DataFrame, max_terms: int = 400) -> tuple[list[str], list[str]]:
-    """Terms and stems from (text, toxic) rows, at most ``max_terms`` of each, the most frequent first.
+def learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
+    """All terms and stems that (text, toxic) rows give evidence of, in alphabetical order.
 
     An entry is at least twenty times as frequent in toxic texts, stands there
     after about six different words at least, and in so many of them that a word
@@ -126,14 +134,13 @@ def learn_terms(sample: DataFrame, max_terms: int = 400) -> tuple[list[str], lis
     rows = sample.mapInArrow(count, "entry string, toxic long, clean long, contexts long").groupBy("entry").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("contexts").alias("contexts")).where(
         (F.col("toxic") >= enough) & (F.bit_count("contexts") >= min(enough, 6)) & (F.col("toxic") >= ratio * (F.col("clean") + 0.5)))
-    stem = F.col("entry").endswith("*")
-    found = [[r["entry"] for r in rows.where(kind).orderBy(F.desc("toxic"), "entry").limit(max_terms).collect()]
-             for kind in (~stem, stem)]
-    terms, stems = found[0], [s[:-1] for s in found[1]]
-    # A stem of one frequent term only repeats that term; keep stems that several terms share.
-    shared = [s for s in stems if sum(t.startswith(s) for t in terms) > 1]
-    shared = [s for s in shared if not any(s != o and s.startswith(o) for o in shared)]
-    return [t for t in terms if not any(t.startswith(s) for s in shared)], shared
+    found = sorted(r["entry"] for r in rows.select("entry").collect())
+    terms = [e for e in found if not e.endswith("*")]
+    # A stem of one term only repeats that term; keep stems that several terms share.
+    begun = Counter(t[:k] for t in terms for k in _STEM_LENGTHS if len(t) >= k)
+    shared = {e[:-1] for e in found if e.endswith("*") and begun[e[:-1]] > 1}
+    stems = [s for s in sorted(shared) if not any(s[:k] in shared for k in _STEM_LENGTHS if k < len(s))]
+    return [t for t in terms if not any(t[:k] in shared for k in _STEM_LENGTHS)], stems
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 50) -> np.ndarray:
