@@ -10,9 +10,13 @@ bounded by the capacity, never on the items.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 
 _EPS = 1e-7
+# Simplex steps after which the basis is inverted anew.
+_REFRESH = 200
 
 
 def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -38,19 +42,17 @@ def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[
     return float(value[capacity]), pattern
 
 
-def relaxed_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int,
-                     max_columns: int = 3000) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns (one per row) and their fractional uses in the linear program's solution.
-
-    ``max_columns`` bounds the simplex steps; stopping early gives a valid,
-    slightly worse solution.
-    """
+def relaxed_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns (one per row) and their fractional uses in the linear program's solution."""
     m = len(sizes)
     patterns = np.diag(capacity // sizes).astype(np.int64)
     inverse = np.diag(1.0 / np.diag(patterns))
     # Tiny distinct surcharges on the demand keep the simplex steps from cycling.
     uses = inverse @ (demand + _EPS * np.arange(1, m + 1))
-    for _ in range(max_columns):
+    for step_no in count(1):
+        if step_no % _REFRESH == 0:  # rounding errors add up over the steps
+            inverse = np.linalg.inv(patterns.T.astype(float))
+            uses = np.maximum(inverse @ (demand + _EPS * np.arange(1, m + 1)), 0.0)
         prices = np.maximum(inverse.sum(axis=0), 0.0)
         value, pattern = best_pattern(sizes, prices, capacity)
         if value <= 1 + 1e-6:

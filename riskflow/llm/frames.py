@@ -12,11 +12,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.session import work_root
 
+# Bytes of text that a filter tests together.
+TESTED_BYTES = 4 << 20
+
 
 def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id long, text string) of a document table; null texts become empty."""
@@ -48,12 +52,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def keep_texts(docs: DataFrame, wanted: Callable[[], Callable[[list[str]], np.ndarray]]) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text passes a test made once in each task.
 
-    The test gets texts (null: empty) and returns one boolean each. No shuffle.
+    The test gets texts (null: empty), about ``TESTED_BYTES`` at a time, and
+    returns one boolean each. No shuffle.
     """
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = wanted()
         for b in batches:
-            yield b.filter(pa.array(passes([t or "" for t in b.column("text").to_pylist()])))
+            sizes = pc.fill_null(pc.binary_length(b.column("text")), 0).to_pylist()
+            at = 0
+            for group in by_bytes(range(len(b)), sizes, TESTED_BYTES):
+                part = b.slice(at, len(group))
+                at += len(group)
+                yield part.filter(pa.array(passes([t or "" for t in part.column("text").to_pylist()]), pa.bool_()))
 
     return docs.mapInArrow(chosen, docs.schema)

@@ -8,7 +8,7 @@ bounded sample of labelled documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -26,6 +26,8 @@ BUCKETS = 1 << 16
 _GROUP_CHARS = 1 << 19
 # Bytes of text whose words are labelled together.
 _LABELLED_BYTES = 12 << 20
+# Languages these two sizes are meant for; with more, a group is smaller, as each word has a score per language.
+_USUAL_LANGUAGES = 4
 
 # First code points of script ranges, and the script from there on (0: letters shared by many scripts).
 _SCRIPTS = [(0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
@@ -100,12 +102,12 @@ def label_words(scores: np.ndarray, text_of: np.ndarray, n_texts: int, penalty:
     counts, begins = counts[order], begins[order]
     longest = int(counts[0]) if n_texts else 0
     active = np.searchsorted(-counts, -np.arange(longest), "left")  # texts with more than t words
-    labels = np.zeros(len(scores), dtype=np.int8)
+    labels = np.zeros(len(scores), dtype=np.int32)
     if not longest:
         return labels
     best = scores[begins[:active[0]]].copy()
     switched = np.zeros(scores.shape, dtype=bool)
-    source = np.zeros(len(scores), dtype=np.int8)
+    source = np.zeros(len(scores), dtype=np.int32)
     for t in range(1, longest):
         n = active[t]
         now = begins[:n] + t
@@ -163,10 +165,14 @@ def fit(labelled: DataFrame, max_docs: int = 20_000, text_col: str = "text", lan
     return LanguageModel(languages, np.log(grams / grams.sum(axis=0)).astype(np.float32), allowed)
 
 
+def _for_languages(size: int, languages: int) -> int:
+    return size * _USUAL_LANGUAGES // max(languages, _USUAL_LANGUAGES)
+
+
 def label_texts(model: LanguageModel, rows: list[str], penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of all words of the texts in order: each one's text and language; and each text's words per language."""
     k, scores, text_of, done = len(model.languages), [], [], 0
-    for group in by_bytes(rows, [len(t) for t in rows], _GROUP_CHARS) if k else ():
+    for group in by_bytes(rows, [len(t) for t in rows], _for_languages(_GROUP_CHARS, k)) if k else ():
         words = read_words(group)
         scores.append(word_scores(model, words))
         text_of.append(words.texts + done)
@@ -177,18 +183,30 @@ def label_texts(model: LanguageModel, rows: list[str], penalty: float) -> tuple[
     return owner, labels, votes
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The batches in slices of bounded text, since a whole batch's word scores are labelled together."""
     for b in batches:
         at = 0
-        for group in by_bytes(range(len(b)), b.column("n").to_pylist(), _LABELLED_BYTES):
+        for group in by_bytes(range(len(b)), b.column("n").to_pylist(), limit):
             yield b.slice(at, len(group))
             at += len(group)
 
 
-def with_language(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> DataFrame:
-    """The rows, with all their columns, whose text :func:`identify` finds a language for."""
-    return keep_texts(docs, lambda: lambda batch: label_texts(model, batch, penalty)[2].any(axis=1))
+def with_language(docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None,
+                  least: float = 0.5, penalty: float = 12.0) -> DataFrame:
+    """The rows, with all their columns, that are mostly in one of ``languages`` (all that the model knows, if None).
+
+    A text goes if its main language is another one or has less than the share
+    ``least`` of its words. Null texts and texts without a letter go too.
+    """
+    wanted = np.array([languages is None or name in languages for name in model.languages], dtype=bool)
+
+    def kept(batch: list[str]) -> np.ndarray:
+        votes = label_texts(model, batch, penalty)[2]
+        most, total = votes.max(axis=1), votes.sum(axis=1)
+        return (total > 0) & (most >= least * total) & np.append(wanted, False)[votes.argmax(axis=1)]
+
+    return keep_texts(docs, lambda: kept)
 
 
 def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> DataFrame:
@@ -197,7 +215,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> Da
     ``lang_pred`` is the language of most words and ``score`` its share of
     them; ``spans`` lists (lang, first_word, words) in order. Texts that are
     null or have no letter, and all texts under a model that knows no language,
-    are ``und`` with score 0 and no spans. Repeated rows and null ids stay.
+    are ``und`` with score 0 and no spans. Repeated rows and null ids stay; an
+    empty table gives an empty result.
     """
     spans = "spans array<struct<lang:string,first_word:int,words:int>>"
     span_type = pa.list_(pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("words", pa.int32())]))
@@ -205,7 +224,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> Da
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         k = len(model.languages)
-        for b in _parts(batches):
+        for b in _parts(batches, _for_languages(_LABELLED_BYTES, k)):
             rows = b.column("text").to_pylist()
             owner, labels, votes = label_texts(model, rows, penalty)
             total = votes.sum(axis=1)

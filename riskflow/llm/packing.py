@@ -9,6 +9,7 @@ the plan, both bounded by the sequence length, pass through the driver.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,21 +23,25 @@ from riskflow.llm.frames import by_bytes, texts
 from riskflow.llm.tokens import GROUP_BYTES, id_encoder
 from riskflow.session import materialize
 
-_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, size int, task int, nth long"
+_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, kind int, task int, nth long"
+_BUNDLES = "kind int, low long, high long, pieces long, size int, first_bundle long"
 _PLAN = "size int, low long, high long, each long, first_sequence long"
+# Pieces shorter than this are counted by exact length and planned in bundles of at most _BUNDLE tokens.
+_SHORT, _BUNDLE = 128, 256
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, step: int) -> DataFrame:
-    """Every document's ids in pieces of at most ``capacity``, ranked within (task, size).
+    """Every document's ids in pieces of at most ``capacity``, ranked within (task, kind).
 
-    ``size`` is the piece's length in steps, rounded up. ``nth`` counts the
-    task's earlier pieces of that size, so no shuffle is needed to rank them.
+    ``kind`` is the length of a short piece, and minus the length in steps,
+    rounded up, of any other. ``nth`` counts the task's earlier pieces of that
+    kind, so no shuffle is needed to rank them.
     """
     end = np.asarray([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = id_encoder(tokenizer_json), TaskContext.get().partitionId()
-        seen = [0] * (capacity // step + 2)
+        seen: Counter[int] = Counter()
         for b in batches:
             docs_ = list(zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), strict=True))
             for group in by_bytes(docs_, [len(t) for _, t in docs_], GROUP_BYTES):
@@ -48,18 +53,36 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
                     n = len(ids) // 4
                     for start in range(0, n, capacity):
                         length = min(capacity, n - start)
-                        size = -(-length // step)
-                        rows.append((doc, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]), n, size,
-                                     task, seen[size]))
-                        seen[size] += 1
+                        kind = length if length < _SHORT else -length // step
+                        rows.append((doc, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]), n, kind,
+                                     task, seen[kind]))
+                        seen[kind] += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 5 + [pa.int32()] * 2
                                                     + [pa.int64()], strict=True)],
-                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "size", "task", "nth"])
+                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "kind", "task", "nth"])
 
     return texts(docs).mapInArrow(cut, _PIECES)
 
 
+def _bundle_rows(histogram: dict[int, int], step: int, capacity: int) -> list[tuple[int, int, int, int, int, int]]:
+    """For each kind of piece, how many go to a bundle, the bundles' size in steps and their ranks in that size.
+
+    Equal short pieces are bundled so that rounding up to a step wastes little;
+    the few left over stand alone.
+    """
+    rows, bundles = [], Counter[int]()
+    for kind, n in sorted(histogram.items()):
+        most = max(1, min(_BUNDLE, capacity) // kind) if kind > 0 else 1
+        each = max(range(1, most + 1), key=lambda k: (k * kind / (-(-k * kind // step) * step), -k)) if kind > 0 else 1
+        for low, high, pieces in ((0, n // each * each, each), (n // each * each, n, 1)):
+            if high > low:
+                size = -(-pieces * kind // step) if kind > 0 else -kind
+                rows.append((kind, low, high, pieces, size, bundles[size]))
+                bundles[size] += (high - low) // pieces
+    return rows
+
+
 def _plan_rows(histogram: dict[int, int], capacity_steps: int) -> list[tuple[int, int, int, int, int]]:
     """For each size, which ranks go to which run of sequences, and how many of them to each."""
     sizes = np.array(sorted(histogram), dtype=np.int64)
@@ -74,6 +97,11 @@ def _plan_rows(histogram: dict[int, int], capacity_steps: int) -> list[tuple[int
     return rows
 
 
+def _within(rows: DataFrame, ranges: DataFrame, key: str, rank: str) -> DataFrame:
+    """``rows`` with the columns of their key's range that holds their rank; ``ranges`` is bounded by the capacity."""
+    return rows.join(F.broadcast(ranges), key).where((F.col(rank) >= F.col("low")) & (F.col(rank) < F.col("high")))
+
+
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 2, capacity: int = 4096,
                    step: int = 16) -> DataFrame:
     """One row per piece of a document, with its sequence and its offset there.
@@ -82,7 +110,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 2, capaci
     piece, and a document no longer than ``capacity`` is never cut. A null or
     empty text is the end id alone. Repeated rows and null ids are packed like
     any other; an empty table gives an empty result. ``step`` is the grain of
-    the length histogram: a finer one pads less and plans longer.
+    the plan: a finer one pads less and plans longer.
 
     Columns: doc_id, start, length, ids_crc32 (of the ids as little-endian
     unsigned 32-bit numbers), doc_tokens, sequence_id, offset.
@@ -91,17 +119,21 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 2, capaci
         raise ValueError("capacity must be a multiple of step")
     spark = docs.sparkSession
     pieces = materialize(token_pieces(docs, tokenizer_json, end_id, capacity, step))
-    # One row per (task, size): ranks continue from task to task.
-    per_task = pieces.groupBy("size", "task").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("size").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_task.select("size", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    histogram = {r["size"]: r["n"] for r in pieces.groupBy("size").agg(F.count("*").alias("n")).collect()}
-    plan = spark.createDataFrame(_plan_rows(histogram, capacity // step), _PLAN)
-    ranked = pieces.join(offsets, ["size", "task"]).withColumn("rank", F.col("base") + F.col("nth"))
-    placed = ranked.join(F.broadcast(plan), (ranked["size"] == plan["size"]) & (F.col("rank") >= F.col("low"))
-                         & (F.col("rank") < F.col("high")))
-    placed = placed.withColumn("sequence_id", F.col("first_sequence") + F.floor((F.col("rank") - F.col("low"))
-                                                                                / F.col("each")).cast("long"))
+    # One row per (task, kind): ranks continue from task to task.
+    per_task = pieces.groupBy("kind", "task").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("kind").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select("kind", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    bundles = _bundle_rows({r["kind"]: r["n"] for r in pieces.groupBy("kind").agg(F.count("*").alias("n")).collect()},
+                           step, capacity)
+    histogram: Counter[int] = Counter()
+    for _, low, high, each, size, _ in bundles:
+        histogram[size] += (high - low) // each
+    plan = _plan_rows(histogram, capacity // step)
+    ranked = pieces.join(offsets, ["kind", "task"]).withColumn("rank", F.col("base") + F.col("nth"))
+    bundled = _within(ranked, spark.createDataFrame(bundles, _BUNDLES), "kind", "rank").withColumn(
+        "bundle", F.col("first_bundle") + F.floor((F.col("rank") - F.col("low")) / F.col("pieces"))).drop("low", "high")
+    placed = _within(bundled, spark.createDataFrame(plan, _PLAN), "size", "bundle").withColumn(
+        "sequence_id", F.col("first_sequence") + F.floor((F.col("bundle") - F.col("low")) / F.col("each")))
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "rank").rowsBetween(
         Window.unboundedPreceding, -1)
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",

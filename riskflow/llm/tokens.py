@@ -22,8 +22,8 @@ from riskflow.llm.frames import by_bytes, texts
 
 # Pieces a task remembers before it starts afresh; bounds a Python worker's memory.
 REMEMBERED = 150_000
-# Bytes of text handed to the tokenizer library in one call.
-BATCH_BYTES = 1 << 20
+# Bytes of text handed to the tokenizer library in one call; each of its results is a large object.
+BATCH_BYTES = 1 << 16
 # Bytes of text cut into pieces at a time.
 GROUP_BYTES = 2 << 20
 
@@ -78,10 +78,73 @@ def length_encoder(tokenizer_json: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_json, len)
 
 
+# Words of letters that no normalisation joins or splits, and how tokenizers with word ends cut them further.
+_PLAIN_WORD = re.compile("[!-;=-~\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u012f\u0131-\u024f\u0400-\u0481\u048a-\u052f"
+                         "\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5]+")
+_WORD_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+
+
+class WordEncoder:
+    """Token ids of words (bytes without ASCII white space), as little-endian unsigned 32-bit numbers ready to be joined.
+
+    For tokenizers that lower-case words, cut them into runs of letters, digits
+    and symbols, and mark the end of each part. Parts recur more often than
+    words, so each distinct part is encoded once, many to a call, and the marks
+    tell where a part's ids end. Words in unusual characters go to the tokenizer whole.
+    """
+
+    remembered = 300_000
+
+    def __init__(self, tokenizer_json: str):
+        self._whole = PieceEncoder(tokenizer_json, lambda e: np.asarray(e.ids, dtype="<u4").tobytes())
+        self._tokenizer = self._whole._tokenizer
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        if suffix:
+            self._ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._marked = bool(suffix)
+        self._known: dict[bytes, bytes] = {}
+        self._parts: dict[str, bytes] = {}
+
+    def learn(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word, by word; holds all of ``words``."""
+        if len(self._known) > self.remembered:
+            self._known.clear()
+        new = [w for w in set(words) if w not in self._known]
+        plain: list[tuple[bytes, list[str]]] = []
+        odd = []
+        for w in new:
+            text = w.lower().decode()
+            if self._marked and _PLAIN_WORD.fullmatch(text):
+                plain.append((w, _WORD_PARTS.findall(text)))
+            else:
+                odd.append(w)
+        self._learn_parts(p for _, parts in plain for p in parts)
+        ids = self._parts.__getitem__
+        self._known.update((w, ids(parts[0]) if len(parts) == 1 else b"".join(map(ids, parts))) for w, parts in plain)
+        if odd:
+            whole = self._whole.learn(odd)
+            self._known.update((w, whole[w]) for w in odd)
+        return self._known
+
+    def _learn_parts(self, parts: Iterable[str]) -> None:
+        if len(self._parts) > self.remembered:
+            self._parts.clear()
+        new = [p for p in set(parts) if p not in self._parts]
+        for group in by_bytes(new, [len(p) for p in new], BATCH_BYTES):
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(group)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = 4 * (np.flatnonzero(self._ends[ids]) + 1)
+            joined, start = ids.tobytes(), 0
+            for part, end in zip(group, ends.tolist(), strict=True):
+                self._parts[part] = joined[start:end]
+                start = end
+
+
 @lru_cache(maxsize=1)
-def id_encoder(tokenizer_json: str) -> PieceEncoder:
-    """Keeps the ids as little-endian unsigned 32-bit bytes, ready to be joined."""
-    return PieceEncoder(tokenizer_json, lambda e: np.asarray(e.ids, dtype="<u4").tobytes())
+def id_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(tokenizer_json)
 
 
 def token_lengths(encoder: PieceEncoder, batch: list[str]) -> list[int]:
