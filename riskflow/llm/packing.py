@@ -45,11 +45,10 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
         for b in batches:
             docs_ = list(zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), strict=True))
             for group in by_bytes(docs_, [len(t) for _, t in docs_], GROUP_BYTES):
-                words = [t.encode().split() for _, t in group]
-                known = encoder.learn(w for ws in words for w in ws)
+                found, begins = encoder.encode([t.encode() for _, t in group])
                 rows: list[tuple] = []
-                for (doc, _), ws in zip(group, words, strict=True):
-                    ids = memoryview(b"".join([*map(known.__getitem__, ws), end]))
+                for (doc, _), first, last in zip(group, begins[:-1].tolist(), begins[1:].tolist(), strict=True):
+                    ids = memoryview(found[first:last].tobytes() + end)
                     n = len(ids) // 4
                     for start in range(0, n, capacity):
                         length = min(capacity, n - start)

@@ -78,66 +78,109 @@ def length_encoder(tokenizer_json: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_json, len)
 
 
-# Words of letters that no normalisation joins or splits, and how tokenizers with word ends cut them further.
-_PLAIN_WORD = re.compile("[!-;=-~\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u012f\u0131-\u024f\u0400-\u0481\u048a-\u052f"
-                         "\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5]+")
-_WORD_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+# What each byte of a lower-cased text is. Bytes from 0x80 on count as letters in the two-byte characters of Latin script.
+_ODD, _WHITE_SPACE, _LETTER, _DIGIT, _SYMBOL = range(5)
+_KIND_OF_BYTE = np.full(256, _ODD, dtype=np.uint8)
+_KIND_OF_BYTE[33:127] = _SYMBOL
+_KIND_OF_BYTE[[9, 10, 11, 12, 13, 32]] = _WHITE_SPACE
+_KIND_OF_BYTE[48:58] = _DIGIT
+_KIND_OF_BYTE[[*range(97, 123), *range(0x80, 0xC0), *range(0xC3, 0xCA)]] = _LETTER
+# What else makes a word odd: special strings, the two symbols among those characters, and a letter that lower case lengthens.
+_ODD_STRINGS = re.compile(rb"<\||\xc3[\x97\xb7]|\xc4\xb0")
+_ODD_WORD = re.compile(_ODD_STRINGS.pattern + rb"|[\x00-\x08\x0e-\x1f\x7f\xc0-\xc2\xca-\xff]")
+
+
+def cut_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The text with A-Z in lower case, and whether a part of it starts at each byte.
+
+    Parts are runs of white space, letters or symbols, single digits, and the
+    endings 's, 't, 're, 've, 'm, 'll and 'd. A word with odd characters is left
+    as it is, in one part.
+    """
+    code = np.frombuffer(text.lower(), dtype=np.uint8)
+    kind = _KIND_OF_BYTE[code]
+    starts = np.ones(len(code), dtype=bool)
+    starts[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)
+    marks = np.flatnonzero(code == ord("'"))
+    marks = marks[(marks > 0) & (marks < len(code) - 3)]
+    marks = marks[kind[marks - 1] != _SYMBOL]
+    first, second = code[marks + 1], code[marks + 2]
+    short = np.isin(first, np.frombuffer(b"stmd", dtype=np.uint8))
+    long = ((first == ord("r")) | (first == ord("v"))) & (second == ord("e")) | (first == ord("l")) & (second == ord("l"))
+    starts[marks[short | long] + 1] = False
+    starts[marks[short] + 2] = True
+    starts[marks[long] + 3] = True
+    odd = [np.flatnonzero(kind == _ODD), np.array([m.start() for m in _ODD_STRINGS.finditer(text)], dtype=np.int64)]
+    if len(odd[0]) or len(odd[1]):
+        edge = np.ones(len(code), dtype=bool)
+        edge[1:] = (kind[1:] == _WHITE_SPACE) != (kind[:-1] == _WHITE_SPACE)
+        begins = np.flatnonzero(edge)
+        whole = np.zeros(len(begins), dtype=bool)
+        whole[np.searchsorted(begins, np.concatenate(odd), "right") - 1] = True
+        within = np.repeat(whole, np.diff(begins, append=len(code)))
+        starts = np.where(within, edge, starts)
+        code = np.where(within, np.frombuffer(text, dtype=np.uint8), code)
+    return code, starts
 
 
 class WordEncoder:
-    """Token ids of words (bytes without ASCII white space), as little-endian unsigned 32-bit numbers ready to be joined.
+    """Token ids of whole texts, for tokenizers that lower-case, cut texts into parts as above and mark their ends.
 
-    For tokenizers that lower-case words, cut them into runs of letters, digits
-    and symbols, and mark the end of each part. Parts recur more often than
-    words, so each distinct part is encoded once, many to a call, and the marks
-    tell where a part's ids end. Words in unusual characters go to the tokenizer whole.
+    Each distinct part is encoded once, many to a call, and the marks tell where
+    a part's ids end. Odd words go to the tokenizer one by one.
     """
 
-    remembered = 300_000
+    remembered = 500_000
 
     def __init__(self, tokenizer_json: str):
-        self._whole = PieceEncoder(tokenizer_json, lambda e: np.asarray(e.ids, dtype="<u4").tobytes())
-        self._tokenizer = self._whole._tokenizer
+        self._single = PieceEncoder(tokenizer_json, lambda e: np.asarray(e.ids, dtype="<u4").tobytes())
+        self._tokenizer = self._single._tokenizer
         suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        if not suffix:
+            raise ValueError("the tokenizer does not mark the ends of words")
         vocabulary = self._tokenizer.get_vocab()
-        self._ends = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
-        if suffix:
-            self._ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self._marked = bool(suffix)
+        self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._known: dict[bytes, bytes] = {}
-        self._parts: dict[str, bytes] = {}
 
-    def learn(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
-        """The ids of each word, by word; holds all of ``words``."""
+    def encode(self, batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and where each text's ids begin and the last one's end."""
+        code, starts = cut_words(b"\n".join([*batch, b""]))
+        # A text's end starts a part of its own, so that white space around it is not one run with the next text's.
+        ends = np.cumsum([len(t) + 1 for t in batch], dtype=np.int64) - 1
+        starts[ends] = True
+        starts = np.flatnonzero(starts).astype(np.int32)
+        parts = pa.Array.from_buffers(pa.binary(), len(starts), [
+            None, pa.py_buffer(np.append(starts, np.int32(len(code)))), pa.py_buffer(np.ascontiguousarray(code))])
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._learn(distinct)
+        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(coded.indices)
+        _, offsets, values = ids.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int32)[:len(ids) + 1] // 4
+        begins = np.concatenate([[0], offsets[np.searchsorted(starts, ends)]])
+        return np.frombuffer(values or b"", dtype="<u4")[:offsets[-1]], begins
+
+    def _learn(self, distinct: list[bytes]) -> None:
         if len(self._known) > self.remembered:
             self._known.clear()
-        new = [w for w in set(words) if w not in self._known]
-        plain: list[tuple[bytes, list[str]]] = []
-        odd = []
-        for w in new:
-            text = w.lower().decode()
-            if self._marked and _PLAIN_WORD.fullmatch(text):
-                plain.append((w, _WORD_PARTS.findall(text)))
+        new = [p for p in distinct if p not in self._known]
+        kinds = _KIND_OF_BYTE
+        plain = []
+        for p in new:
+            if kinds[p[0]] == _WHITE_SPACE:
+                self._known[p] = b""
+            elif _ODD_WORD.search(p):
+                self._known[p] = self._single.learn([p])[p]
             else:
-                odd.append(w)
-        self._learn_parts(p for _, parts in plain for p in parts)
-        ids = self._parts.__getitem__
-        self._known.update((w, ids(parts[0]) if len(parts) == 1 else b"".join(map(ids, parts))) for w, parts in plain)
-        if odd:
-            whole = self._whole.learn(odd)
-            self._known.update((w, whole[w]) for w in odd)
-        return self._known
-
-    def _learn_parts(self, parts: Iterable[str]) -> None:
-        if len(self._parts) > self.remembered:
-            self._parts.clear()
-        new = [p for p in set(parts) if p not in self._parts]
-        for group in by_bytes(new, [len(p) for p in new], BATCH_BYTES):
-            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(group)], add_special_tokens=False)[0].ids, dtype="<u4")
+                plain.append(p)
+        for group in by_bytes(plain, [len(p) for p in plain], BATCH_BYTES):
+            joined = b" ".join(group).decode()
+            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
             ends = 4 * (np.flatnonzero(self._ends[ids]) + 1)
-            joined, start = ids.tobytes(), 0
+            data, start = ids.tobytes(), 0
             for part, end in zip(group, ends.tolist(), strict=True):
-                self._parts[part] = joined[start:end]
+                self._known[part] = data[start:end]
                 start = end
 
 

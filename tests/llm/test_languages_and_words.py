@@ -43,15 +43,16 @@ def test_word_ids_equal_the_library():
 
     content = tokens.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     library, encoder = Tokenizer.from_str(content), tokens.WordEncoder(content)
-    characters = [chr(c) for c in range(33, 0x3400) if c not in (0x85, 0xa0)]
-    words = [w for c in characters for w in (f"Ab{c}b", f"1{c}'s{c}")] + ["DON'T_stop", "x'll!!'re", "<|endoftext|>", "<|ENDOFTEXT|>", "日本語です"]
-    expected = library.encode_batch(words, add_special_tokens=False)
+    characters = [chr(c) for c in range(0x3400)]
+    texts = [t for c in characters for t in (f"Ab{c}b", f"1{c}'s{c} {c}")] + [
+        "DON'T_stop", "x'll!!'re it'sn't 's", "a <|endoftext|>b", "<|ENDOFTEXT|>", "日本語です", "", " ", "\n x \n", "'s", "'", "y'l", "12 3"]
+    expected = library.encode_batch(texts, add_special_tokens=False)
     for limit in (300_000, 50):  # forgetting changes nothing
         encoder.remembered = limit
-        for at in range(0, len(words), 5000):
-            known = encoder.learn([w.encode() for w in words[at:at + 5000]])
-            for w, e in zip(words[at:at + 5000], expected[at:at + 5000], strict=True):
-                assert np.frombuffer(known[w.encode()], "<u4").tolist() == e.ids, w
+        for at in range(0, len(texts), 5000):
+            ids, begins = encoder.encode([t.encode() for t in texts[at:at + 5000]])
+            for k, (t, e) in enumerate(zip(texts[at:at + 5000], expected[at:at + 5000], strict=True)):
+                assert ids[begins[k]:begins[k + 1]].tolist() == e.ids, t
 
 
 def test_short_texts_fill_their_sequences(spark):
