@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.llm import (
-    embedding_groups, language, neighbours, packing, pieces, repeats, scoring, simhash, tokens, toxicity,
+    centroids, embedding_groups, filter_audit, language, neighbours, packing, pieces, repeats, scoring, simhash, tokens, toxicity,
+    warc,
 )
+from riskflow.session import work_root
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -92,3 +95,22 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scores = scoring.score_documents(_table(spark, sf_dir, "documents"), fold(10) != 0, tokenizer_file("word_bpe_49k.json"))
     return scores.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                          "score")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All pages written to web archives and read back: what each record holds, or which earlier page it repeats."""
+    path = f"{work_root(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(_table(spark, sf_dir, "pages"), path)
+    records = warc.read_archives(spark, path, with_payload=False).where("record_type IS NOT NULL")
+    return records.select(warc.page_id_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          warc.page_id_of("refers_to").alias("refers_to"))
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings of 64 components in eight clusters, after ten rounds."""
+    return centroids.cluster(_table(spark, sf_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in every order."""
+    return filter_audit.audit_filters(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))

@@ -130,7 +130,7 @@ class WordEncoder:
     a part's ids end. Odd words go to the tokenizer one by one.
     """
 
-    remembered = 500_000
+    remembered = 800_000
 
     def __init__(self, tokenizer_json: str):
         self._single = PieceEncoder(tokenizer_json, lambda e: np.asarray(e.ids, dtype="<u4").tobytes())
