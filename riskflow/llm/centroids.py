@@ -77,6 +77,12 @@ def _place(key: tuple[int, int]) -> int:
     return (key[1] >> 32) * 31 + key[1] * 7 + key[0]
 
 
+def _few_tasks(rdd: RDD) -> RDD:
+    """The same rows in a few tasks per core, each going through its partitions one by one."""
+    most = 4 * rdd.ctx.defaultParallelism
+    return rdd.coalesce(most) if rdd.getNumPartitions() > most else rdd
+
+
 def _distances(data: bytes, centroids: np.ndarray) -> np.ndarray:
     """(rows, clusters) squared distances within a shard's columns."""
     rows = np.frombuffer(data, dtype=np.int32).reshape(-1, centroids.shape[1]).astype(np.int64)
@@ -94,7 +100,7 @@ def _nearest(shards: RDD, centroids: np.ndarray, partitions: int) -> RDD:
         ids, distances = total
         return ids, distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)
 
-    return shards.map(partial).reduceByKey(lambda a, b: (a[0] or b[0], a[1] + b[1]), partitions).mapValues(chosen)
+    return _few_tasks(shards).map(partial).reduceByKey(lambda a, b: (a[0] or b[0], a[1] + b[1]), partitions).mapValues(chosen)
 
 
 def _moved(shards: RDD, nearest: RDD, centroids: np.ndarray, partitions: int) -> np.ndarray:
@@ -118,13 +124,16 @@ def _moved(shards: RDD, nearest: RDD, centroids: np.ndarray, partitions: int) ->
             n += np.bincount(own, minlength=k)
         yield from sums.items()
 
-    def move(item: tuple) -> tuple[int, np.ndarray]:
-        first, (total, n) = item
+    # One small sum for each task and slice.
+    found: dict[int, list] = {}
+    for first, (total, n) in _few_tasks(labels.union(shards)).mapPartitions(add_up).collect():
+        own = found.setdefault(first, [0, 0])
+        own[0], own[1] = own[0] + total, own[1] + n
+    slices = []
+    for first, (total, n) in sorted(found.items()):
         old = centroids[:, first:first + SHARD_COLUMNS]
-        return first, np.where(n[:, None] > 0, total // np.maximum(n, 1)[:, None], old)
-
-    slices = labels.union(shards).mapPartitions(add_up).reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1]), len(firsts)).map(move)
-    return np.hstack([s for _, s in sorted(slices.collect(), key=lambda x: x[0])])
+        slices.append(np.where(n[:, None] > 0, total // np.maximum(n, 1)[:, None], old))
+    return np.hstack(slices)
 
 
 def cluster(table: DataFrame, dimensions: int = 64, clusters: int = 8, rounds: int = 10, scale: int = 1024,

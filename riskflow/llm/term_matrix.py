@@ -14,13 +14,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.llm.frames import by_bytes, packed, stored, unpacked
 
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 4 << 20
 # Bytes of words that one task numbers.
 _RANGE_BYTES = 48 << 20
 _SPACE = np.zeros(256, dtype=bool)
@@ -71,10 +72,11 @@ def _counted(docs: DataFrame, text_col: str, facts: Callable[[list[bytes]], dict
         shard = TaskContext.get().partitionId() << 32
         for b in batches:
             at = 0
-            rows = [(t or "").encode() for t in b.column(text_col).to_pylist()]
-            for group in by_bytes(rows, [len(t) for t in rows], SHARD_BYTES):
-                part = b.slice(at, len(group))
-                at += len(group)
+            sizes = pc.fill_null(pc.binary_length(b.column(text_col)), 0).to_pylist()
+            for rows in by_bytes(range(len(b)), sizes, SHARD_BYTES):
+                part = b.slice(at, len(rows))
+                at += len(rows)
+                group = [(t or "").encode() for t in part.column(text_col).to_pylist()]
                 words, ends, columns, counts = count_words(group)
                 hashes = np.fromiter(map(zlib.crc32, words.to_pylist()), dtype=np.int64, count=len(words))
                 order = np.argsort(hashes, kind="stable")

@@ -105,9 +105,10 @@ def _parse(data: bytes, start: int = 0) -> tuple[dict[str, str], int, int] | Non
     headers = {}
     for line in data[start:head_end].decode("utf-8", "replace").split("\r\n")[1:]:
         name, colon, value = line.partition(":")
-        if not colon:
+        name = name.strip().lower()
+        if not colon or name in headers and name != "warc-concurrent-to":  # a cut-off head runs into the next record's
             return None
-        headers[name.strip().lower()] = value.strip()
+        headers[name] = value.strip()
     length = headers.get("content-length", "")
     if not length.isdecimal() or "warc-type" not in headers:
         return None

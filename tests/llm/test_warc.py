@@ -52,7 +52,7 @@ def test_damaged_bytes_are_reported_and_the_rest_is_recovered():
         assert ids(warc.read_records(b"".join(parts))) == everything
         for k in range(len(parts)):
             before, hurt = b"".join(parts[:k]), bytearray(parts[k])
-            hurt[-9] ^= 0x55  # in the payload or the checksum
+            hurt[-6] ^= 0x55  # in the payload or the checksum
             cases = [bytes(hurt), parts[k][:len(parts[k]) // 2], b"", b"\x1f\x8b\x08 noise WARC/1.1 noise", bytes(50)]
             for damage in cases:
                 found = list(warc.read_records(before + damage + b"".join(parts[k + 1:])))
