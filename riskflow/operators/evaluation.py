@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskflow import config as cfg
 from riskflow.functions.columns import bucket_by_edges
-from riskflow.operators.ordering import running_totals, weighted_medians
+from riskflow.operators.ordering import column_medians, running_totals
 from riskflow.session import fits_broadcast, materialize
 from riskflow.operators.profiling import numeric_long
 
@@ -163,14 +163,12 @@ def univariate_screen(labelled: DataFrame, columns: Sequence[str] = tuple(cfg.NU
     """
     columns = list(columns)
     long = numeric_long(labelled, columns, keep=(label,))
-    # Counted per (column, value) with missing values kept as their own NULL cell; the medians and the
-    # ranking both read this table, so the rows are unpivoted and shuffled once.
+    # Counted per (column, value) with missing values kept as their own NULL cell, so the ranking never sees rows.
     counts = materialize(long.groupBy("feature", "value").agg(
         F.count(F.when(F.col(label) == 1, 1)).cast("bigint").alias("_pos"),
         F.count(F.when(F.col(label) == 0, 1)).cast("bigint").alias("_neg"),
     ))
-    present = counts.where(F.col("value").isNotNull()).withColumn("_c", F.col("_pos") + F.col("_neg"))
-    found = {r["feature"]: r["m"] for r in weighted_medians(present, "value", "_c", ["feature"], "m").collect()}
+    found = column_medians(labelled, columns)
     fill = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(found.get(c) if found.get(c) is not None
                                                                          else 0.0).cast("double"))])
     filled = counts.select(

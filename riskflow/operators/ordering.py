@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.columns import bucket_by_edges
-from riskflow.session import SAMPLE_PER_BUCKET, rows_per_task
+from riskflow.session import SAMPLE_PER_BUCKET, fits_broadcast, materialize_small, rows_per_task
 
 MAX_BUCKETS = 10_000
 _BUCKET = "_range_bucket"
@@ -172,78 +173,107 @@ def decile_of_rank(rank: str, n: str) -> Column:
     return F.when(F.col(n) <= 1, F.lit(0)).otherwise(F.greatest(F.lit(0), ceil_part - 1)).cast("int")
 
 
+# Quantile sketches may be off by one rank in this many. The first bracket reaches a little beyond that error; a median
+# outside it is looked for in a wider one, and the last holds everything.
+_SKETCH_ACCURACY = 10_000
+_BRACKETS = (2 / _SKETCH_ACCURACY, 0.02, 0.5)
+
+
+def _bracket(value: Column, margin: float) -> Column:
+    """A value at or below the median and one at or above it, from a sketch of bounded size."""
+    return F.percentile_approx(value, F.array(F.lit(0.5 - margin), F.lit(0.5 + margin)), F.lit(_SKETCH_ACCURACY))
+
+
+def _middle(cells: DataFrame, groups: Sequence[str], below: Column, n: Column) -> DataFrame:
+    """(groups, median) from counted values within the brackets; ``below`` counts the values before a group's bracket.
+
+    The median is the mean of the values at ranks (n + 1) div 2 and n div 2 + 1;
+    it is NULL where the bracket misses one of them.
+    """
+    ordered = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = cells.withColumn("_to", below + F.sum("_c").over(ordered)).withColumn("_n", n)
+
+    def value_at(rank: str) -> Column:
+        at = F.expr(rank)
+        return F.max(F.when((F.col("_to") - F.col("_c") < at) & (at <= F.col("_to")), F.col("_v")))
+
+    return ranked.groupBy(*groups).agg(((value_at("(_n + 1) div 2") + value_at("_n div 2 + 1")) / 2).alias("_median"))
+
+
 def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (), out: str = "median") -> DataFrame:
     """Exact interpolated median of non-null ``value`` per group: one row per group with values.
 
-    Values are first counted per (group, value), which collapses repeats and hot
-    values map-side, then handed to :func:`weighted_medians`. Groups without a
-    non-null value give no row; NULL group keys are kept as groups.
+    A sketch brackets each group's median. One more pass counts the values below
+    the bracket and keeps only the distinct ones within it, so no task ever
+    holds a group's values, whatever its size. Groups without a non-null value
+    give no row; NULL group keys are kept as groups.
     """
-    group_cols = list(group_cols)
-    present = df.where(F.col(value).isNotNull())
-    counted = present.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_mc"))
-    # The input row count bounds the counted size and needs no shuffle to compute.
-    small = present.count() <= rows_per_task(df.sparkSession)
-    return weighted_medians(counted, value, "_mc", group_cols, out, small)
-
-
-def weighted_medians(counted: DataFrame, value: str, weight: str, group_cols: Sequence[str] = (),
-                     out: str = "median", small: bool | None = None) -> DataFrame:
-    """Exact interpolated median per group from a (group, value, weight) table of non-null values.
-
-    When the table fits one task (``rowsPerTask``), Spark's exact
-    ``percentile`` with frequencies does it in one aggregate. Otherwise a
-    running count over distinct values, split into range buckets, locates the
-    two middle ranks without holding a group's values in one place, and the
-    median is their mean.
-    """
-    group_cols = list(group_cols)
-    if small is None:
-        small = counted.count() <= rows_per_task(counted.sparkSession)
-    if small:
-        return counted.groupBy(*group_cols).agg(
-            F.percentile(F.col(value), F.lit(0.5), F.col(weight)).cast("double").alias(out))
-    ranked = running_total(counted, [value], "_mcum", weight=weight, group_cols=group_cols)
-    sizes = counted.groupBy(*group_cols).agg(F.sum(weight).alias("_mn"))
-    sizes = sizes.select(*[F.col(c).alias(f"_s_{c}") for c in group_cols], "_mn")
-    if group_cols:
-        cond = None
-        for c in group_cols:
-            e = ranked[c].eqNullSafe(sizes[f"_s_{c}"])
-            cond = e if cond is None else cond & e
-        joined = ranked.join(sizes, cond, "inner")
-    else:
-        joined = ranked.crossJoin(sizes)
-    lo_rank = F.expr("(_mn + 1) div 2")
-    hi_rank = F.expr("_mn div 2 + 1")
-    start = F.col("_mcum") - F.col(weight)
-    at_lo = (start < lo_rank) & (lo_rank <= F.col("_mcum"))
-    at_hi = (start < hi_rank) & (hi_rank <= F.col("_mcum"))
-    picked = joined.where(at_lo | at_hi).groupBy(*group_cols).agg(
-        F.max(F.when(at_lo, F.col(value))).alias("_lo"),
-        F.max(F.when(at_hi, F.col(value))).alias("_hi"),
-    )
-    return picked.select(*group_cols, ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out))
+    groups = [f"_g{i}" for i in range(len(group_cols))]
+    rows = df.where(F.col(value).isNotNull()).select(
+        *[F.col(c).alias(g) for c, g in zip(group_cols, groups, strict=True)], F.col(value).cast("double").alias("_v"))
+    found = []
+    for margin in _BRACKETS:
+        brackets = materialize_small(rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), _bracket(F.col("_v"), margin).alias("_b")))
+        bracketed = _join_groups(rows, brackets, groups)
+        place = F.when(F.col("_v") < F.col("_b")[0], -1).when(F.col("_v") > F.col("_b")[1], 1).otherwise(0)
+        cells = bracketed.groupBy(*groups, place.alias("_place"), F.when(place == 0, F.col("_v")).alias("_v")).agg(
+            F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
+        whole = Window.partitionBy(*groups)
+        cells = cells.withColumn("_below", F.coalesce(F.sum(F.when(F.col("_place") == -1, F.col("_c"))).over(whole), F.lit(0)))
+        medians = materialize_small(_middle(cells.where("_place = 0"), groups, F.col("_below"), F.col("_n")))
+        found.append(medians.where(F.col("_median").isNotNull()))
+        missed = medians.where(F.col("_median").isNull()).select(*groups)
+        if missed.isEmpty():
+            break
+        rows = _join_groups(rows, missed, groups)
+    result = reduce(lambda a, b: a.unionByName(b), found)
+    return result.select(*[F.col(g).alias(c) for c, g in zip(group_cols, groups, strict=True)], F.col("_median").alias(out))
+
+
+def _join_groups(rows: DataFrame, table: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """``rows`` with the columns of their group's row in ``table``; NULL keys match each other."""
+    renamed = table.select(*[F.col(g).alias(f"_r{g}") for g in groups], *[c for c in table.columns if c not in groups])
+    renamed = F.broadcast(renamed) if fits_broadcast(table) else renamed
+    same = reduce(lambda a, b: a & b, [rows[g].eqNullSafe(renamed[f"_r{g}"]) for g in groups], F.lit(True))
+    return rows.join(renamed, same).drop(*[f"_r{g}" for g in groups])
 
 
 def column_medians(df: DataFrame, columns: Sequence[str] | dict[str, Column]) -> dict[str, float | None]:
     """Exact median of each column (or named expression) over its non-null values, as fitted scalars.
 
     ``columns`` is a list of column names or a dict of output name to
-    expression (e.g. a column masked to one class with ``when``). A table one
-    task can hold gets a single wide aggregate; a larger one is unpivoted to
-    (name, value) and goes through :func:`exact_medians`, which never gathers a
-    column's values in one task. An all-NULL column gives None.
+    expression (e.g. a column masked to one class with ``when``). Like
+    :func:`exact_medians`, but for many columns at once: the rows stay wide and
+    only the few values near a median leave them. An all-NULL column gives None.
     """
     exprs = {c: F.col(c) for c in columns} if not isinstance(columns, dict) else dict(columns)
-    names = list(exprs)
-    if df.count() <= rows_per_task(df.sparkSession):
-        row = df.agg(*[F.median(e.cast("double")).alias(n) for n, e in exprs.items()]).first()
-        return {n: row[n] for n in names}
-    wide = df.select(*[e.cast("double").alias(n) for n, e in exprs.items()])
-    long = wide.unpivot([], names, "feature", "value")
-    found = {r["feature"]: r["median"] for r in exact_medians(long, "value", ["feature"], out="median").collect()}
-    return {n: found.get(n) for n in names}
+    wide = df.select(*[e.cast("double").alias(f"c{i}") for i, e in enumerate(exprs.values())])
+    found: dict[str, float | None] = dict.fromkeys(exprs)
+    left = dict(enumerate(exprs))
+    for margin in _BRACKETS:
+        if not left:
+            break
+        sketched = wide.agg(*[F.struct(F.count(f"c{i}").alias("n"), _bracket(F.col(f"c{i}"), margin).alias("b")).alias(f"c{i}")
+                              for i in left]).first()
+        sizes = {i: sketched[f"c{i}"]["n"] for i in left}
+        left = {i: name for i, name in left.items() if sizes[i]}
+        if not left:
+            break
+        ends = {i: sketched[f"c{i}"]["b"] for i in left}
+        below = wide.agg(*[F.count(F.when(F.col(f"c{i}") < ends[i][0], 1)).alias(f"c{i}") for i in left]).first()
+        near = F.array_compact(F.array(*[F.when(F.col(f"c{i}").between(*ends[i]), F.struct(
+            F.lit(i).alias("i"), F.col(f"c{i}").alias("v"))) for i in left]))
+        cells = wide.select(F.explode(near).alias("x")).groupBy(F.col("x.i").alias("_i"), F.col("x.v").alias("_v")).agg(
+            F.count(F.lit(1)).alias("_c"))
+
+        def fitted(values: dict[int, int]) -> Column:
+            return F.create_map(*[x for i, n in values.items() for x in (F.lit(i), F.lit(n).cast("bigint"))])[F.col("_i")]
+
+        medians = _middle(cells, ["_i"], fitted({i: below[f"c{i}"] for i in left}), fitted({i: sizes[i] for i in left})).collect()
+        for r in medians:
+            if r["_median"] is not None:
+                found[left.pop(r["_i"])] = r["_median"]
+    return found
 
 
 def nth_values(counted: DataFrame, value: str, weight: str, group: str, ranks: dict[str, list[int]]) -> dict:

@@ -17,12 +17,12 @@ from riskflow import config as cfg
 from riskflow.functions.columns import bucket_by_edges
 from riskflow.functions.features import ratio_to
 from riskflow.operators.ordering import (
+    column_medians,
     decile_of_rank,
     exact_medians,
     nth_values,
     row_rank,
     running_total,
-    weighted_medians,
 )
 from riskflow.session import fits_broadcast, materialize
 from riskflow.operators.references import fit_amount_medians, lookup_group_median
@@ -196,20 +196,17 @@ def numeric_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 def feature_class_profile(labelled: DataFrame, columns: Sequence[str] = tuple(cfg.NUMERIC_PROFILE_COLS)) -> DataFrame:
     """Per numeric column: percent missing and exact medians among legitimate and fraudulent rows.
 
-    One unpivot feeds one (column, class, value) count table; missing shares
-    and the class medians are both read from it.
+    The rows stay wide throughout; the result is one row per column.
     """
-    long = numeric_long(labelled, columns, keep=(cfg.LABEL,))
-    counts = materialize(long.groupBy("feature", cfg.LABEL, "value").agg(F.count(F.lit(1)).alias("_c")))
-    missing = counts.groupBy("feature").agg(
-        (F.sum(F.when(F.col("value").isNull(), F.col("_c")).otherwise(0)) * 100.0 / F.sum("_c")).alias("missing_pct"))
-    medians = weighted_medians(counts.where(F.col("value").isNotNull()), "value", "_c", ["feature", cfg.LABEL],
-                               "_median")
-    by_class = medians.groupBy("feature").agg(
-        F.max(F.when(F.col(cfg.LABEL) == 0, F.col("_median"))).alias("legit_median"),
-        F.max(F.when(F.col(cfg.LABEL) == 1, F.col("_median"))).alias("fraud_median"),
-    )
-    return missing.join(by_class, "feature", "left").select("feature", "missing_pct", "legit_median", "fraud_median")
+    columns = list(columns)
+    of_class = {(c, k): F.when(F.col(cfg.LABEL) == k, F.col(c)) for c in columns for k in (0, 1)}
+    medians = column_medians(labelled, {f"{c} {k}": e for (c, k), e in of_class.items()})
+    counts = labelled.agg(F.count(F.lit(1)).alias("n"), *[F.count(c).alias(f"n_{c}") for c in columns]).first()
+    if not counts["n"]:
+        columns = []
+    return labelled.sparkSession.createDataFrame(
+        [(c, (counts["n"] - counts[f"n_{c}"]) * 100.0 / counts["n"], medians[f"{c} 0"], medians[f"{c} 1"]) for c in columns],
+        "feature string, missing_pct double, legit_median double, fraud_median double")
 
 
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:

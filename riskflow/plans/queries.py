@@ -14,6 +14,9 @@ from riskflow import config as cfg
 from riskflow.functions import features as ft
 from riskflow.operators import identity as idn
 from riskflow.operators import profiling as prof
+from riskflow.operators.bursts import activity_bursts
+from riskflow.operators.domains import domain_corrections
+from riskflow.operators.history import combined, device_history, entity_history
 from riskflow.operators.references import amount_features as _amount_features
 from riskflow.operators.references import fit_amount_medians as _fit_amount_medians
 from riskflow.operators.references import fit_category_frequencies as _fit_category_frequencies
@@ -319,3 +322,33 @@ def behavioural_signal_report(spark: SparkSession, folder: str) -> DataFrame:
     for s in sections[1:]:
         out = out.unionByName(s)
     return out
+
+
+# ---------------------------------------------------------------- history and behaviour over time
+
+
+def _all_transactions(tables: Tables) -> DataFrame:
+    return combined([tables.labelled(), tables.unlabelled()])
+
+
+def entity_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The fraud record of each transaction's card, e-mail domains and channel, as known just before it."""
+    return entity_history(_all_transactions(Tables(spark, folder)))
+
+
+def device_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """How long, how much and with how much fraud each transaction's devices were in use before it."""
+    t = Tables(spark, folder)
+    return device_history(_all_transactions(t), t.sessions())
+
+
+def card_activity_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's transactions in bursts without an hour's pause, with amounts relative to the country's median."""
+    t = Tables(spark, folder)
+    txns = _all_transactions(t).select(cfg.KEY, cfg.TIME, cfg.AMOUNT, cfg.COUNTRY, cfg.CHANNEL, "card1", cfg.LABEL)
+    return activity_bursts(_amount_features(txns, _fit_amount_medians(t.labelled())), "amount_vs_country_median")
+
+
+def email_domain_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Which common domain each misspelt e-mail domain stands for."""
+    return domain_corrections(_all_transactions(Tables(spark, folder)))
