@@ -336,3 +336,29 @@ def drift_psi(expected: DataFrame, actual: DataFrame, columns: Sequence[str]) ->
         F.sum((a - e) * F.log(a / e)).alias("psi"),
         F.count(F.lit(1)).cast("int").alias("bins"),
     )
+
+
+def score_drift(expected: DataFrame, actual: DataFrame, group: str, score: str = "score") -> DataFrame:
+    """(group, psi): stability of the score in each group of ``actual`` against all of ``expected``.
+
+    The same index as :func:`drift_psi` for one column, with its cut points and
+    expected shares computed once for all groups.
+    """
+    counts = materialize(expected.groupBy(F.lit(score).alias("feature"), F.col(score).alias("value")).agg(F.count(F.lit(1)).alias("_c")))
+    ranks = decile_starts(expected.where(F.col(score).isNotNull()).count())
+    cuts = sorted(nth_values(counts, "value", "_c", "feature", {score: ranks}).values()) if ranks else []
+
+    def bin_of(value: str) -> Column:
+        return F.when(F.col(value).isNull(), F.lit(-1)).otherwise(bucket_by_edges(F.col(value), cuts) if cuts else F.lit(0))
+
+    # At most eleven bins.
+    per_bin = {r["bin"]: r["n"] for r in counts.groupBy(bin_of("value").alias("bin")).agg(F.sum("_c").alias("n")).collect()}
+    total = max(sum(per_bin.values()), 1)
+    bins = range(-1, len(cuts) + 1)
+    found = actual.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), *[
+        F.count(F.when(bin_of(score) == b, 1)).alias(f"_b{b + 1}") for b in bins])
+    psi = F.lit(0.0)
+    for b in bins:
+        e, a = max(per_bin.get(b, 0) / total, 0.0001), F.greatest(F.col(f"_b{b + 1}") / F.col("_n"), F.lit(0.0001))
+        psi = psi + F.when((F.col(f"_b{b + 1}") > 0) | F.lit(b in per_bin), (a - e) * F.log(a / e)).otherwise(0.0)
+    return found.select(group, psi.alias("psi"))

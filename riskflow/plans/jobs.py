@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from riskflow import config as cfg
 from riskflow.operators import evaluation as ev
 from riskflow.operators import monitoring as mon
+from riskflow.operators.calibration import calibrated, fit_calibration, save_calibration
+from riskflow.operators.consolidation import consolidate_arrivals
 from riskflow.operators.identity import aggregate_sessions
 from riskflow.operators.model import apply_impute, fit_impute_medians
 from riskflow.operators.split import chronological_split as _chronological_split
@@ -23,7 +25,8 @@ from riskflow.operators.split import class_weight as _class_weight
 from riskflow.operators.split import split_folds
 from riskflow.plans.scoring import score_table, score_transactions
 from riskflow.plans.training import trained_run
-from riskflow.session import fresh_work_path
+from riskflow.plans.trials import history_trial, walk_forward
+from riskflow.session import fresh_work_path, materialize
 from riskflow.sources.csv_files import first_line_per_key, parse_transaction_csv
 from riskflow.sources.payloads import PAYLOAD_KEY, parse_score_payloads
 from riskflow.sources.sinks import read_output, write_csv
@@ -113,6 +116,54 @@ def batch_score_transactions(spark: SparkSession, folder: str) -> DataFrame:
                        sessions_path=t.path("identity_sessions"))
 
 
+def calibrated_submission(spark: SparkSession, folder: str) -> DataFrame:
+    """Probabilities of fraud for the unlabelled period, mapped from the model's scores and written as headed CSV.
+
+    The map is fitted on the validation fold and saved with the model bundle.
+    """
+    run = trained_run(spark, folder)
+    calibration = fit_calibration(spark.read.parquet(run.path("validation_scores")), "fraud_probability")
+    if calibration is not None:
+        save_calibration(calibration, run.path("bundle"))
+    scores = read_output(spark, run.out_dir, "scores").withColumnRenamed(cfg.LABEL, "raw_score")
+    submission = calibrated(scores, calibration, "raw_score", "isFraud_prob").select(cfg.KEY, "raw_score", "isFraud_prob")
+    write_csv(submission.select(cfg.KEY, "isFraud_prob"), fresh_work_path(spark, "submission"))
+    return submission
+
+
+def weekly_score_monitoring(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved model's scores of the later period, week by week, against those of the validation fold."""
+    run = trained_run(spark, folder)
+    t = Tables(spark, folder)
+    txns = t.unlabelled()
+    scored = materialize(score_transactions(run.bundle, txns, t.sessions()).join(txns.select(cfg.KEY, cfg.TIME), cfg.KEY))
+    return mon.weekly_scores(scored.withColumnRenamed("fraud_probability", "score"),
+                             spark.read.parquet(run.path("validation_scores")).select(F.col("fraud_probability").alias("score")),
+                             run.bundle.decision_threshold)
+
+
+def consolidate_live_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per newly arrived transaction, from CSV drops and scoring requests; written and read back."""
+    t = Tables(spark, folder)
+    lines, _ = parse_transaction_csv(t.csv_lines())
+    records, _, _ = parse_score_payloads(t.payloads().dropDuplicates([PAYLOAD_KEY]))
+    path = fresh_work_path(spark, "live-transactions")
+    consolidate_arrivals(lines, records).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether regular retraining beats a model that is never refreshed."""
+    t = Tables(spark, folder)
+    return walk_forward(t.labelled(), t.sessions())
+
+
+def history_feature_trial(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the fraud record of accounts, domains, channels and devices makes the model better."""
+    t = Tables(spark, folder)
+    return history_trial(t.labelled(), t.unlabelled(), t.sessions())
+
+
 def score_csv_drop(spark: SparkSession, folder: str) -> DataFrame:
     """Parse dropped CSV lines, quarantine bad ones, and score each accepted transaction once."""
     run = trained_run(spark, folder)
