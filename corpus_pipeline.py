@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with at least one word in a known language."""
+    """Documents of which at least half the words are in one language that the labelled ones teach."""
     return language.with_language(docs, jobs.fitted_language_model(docs))
 
 

@@ -175,7 +175,7 @@ def decile_of_rank(rank: str, n: str) -> Column:
 
 # Quantile sketches may be off by one rank in this many. The first bracket reaches a little beyond that error; a median
 # outside it is looked for in a wider one, and the last holds everything.
-_SKETCH_ACCURACY = 10_000
+_SKETCH_ACCURACY = 1_000
 _BRACKETS = (2 / _SKETCH_ACCURACY, 0.02, 0.5)
 
 
@@ -242,38 +242,14 @@ def column_medians(df: DataFrame, columns: Sequence[str] | dict[str, Column]) ->
     """Exact median of each column (or named expression) over its non-null values, as fitted scalars.
 
     ``columns`` is a list of column names or a dict of output name to
-    expression (e.g. a column masked to one class with ``when``). Like
-    :func:`exact_medians`, but for many columns at once: the rows stay wide and
-    only the few values near a median leave them. An all-NULL column gives None.
+    expression (e.g. a column masked to one class with ``when``). The columns
+    are the groups of :func:`exact_medians`, so only sketches and the few values
+    near each median are shuffled. An all-NULL column gives None.
     """
     exprs = {c: F.col(c) for c in columns} if not isinstance(columns, dict) else dict(columns)
-    wide = df.select(*[e.cast("double").alias(f"c{i}") for i, e in enumerate(exprs.values())])
-    found: dict[str, float | None] = dict.fromkeys(exprs)
-    left = dict(enumerate(exprs))
-    for margin in _BRACKETS:
-        if not left:
-            break
-        sketched = wide.agg(*[F.struct(F.count(f"c{i}").alias("n"), _bracket(F.col(f"c{i}"), margin).alias("b")).alias(f"c{i}")
-                              for i in left]).first()
-        sizes = {i: sketched[f"c{i}"]["n"] for i in left}
-        left = {i: name for i, name in left.items() if sizes[i]}
-        if not left:
-            break
-        ends = {i: sketched[f"c{i}"]["b"] for i in left}
-        below = wide.agg(*[F.count(F.when(F.col(f"c{i}") < ends[i][0], 1)).alias(f"c{i}") for i in left]).first()
-        near = F.array_compact(F.array(*[F.when(F.col(f"c{i}").between(*ends[i]), F.struct(
-            F.lit(i).alias("i"), F.col(f"c{i}").alias("v"))) for i in left]))
-        cells = wide.select(F.explode(near).alias("x")).groupBy(F.col("x.i").alias("_i"), F.col("x.v").alias("_v")).agg(
-            F.count(F.lit(1)).alias("_c"))
-
-        def fitted(values: dict[int, int]) -> Column:
-            return F.create_map(*[x for i, n in values.items() for x in (F.lit(i), F.lit(n).cast("bigint"))])[F.col("_i")]
-
-        medians = _middle(cells, ["_i"], fitted({i: below[f"c{i}"] for i in left}), fitted({i: sizes[i] for i in left})).collect()
-        for r in medians:
-            if r["_median"] is not None:
-                found[left.pop(r["_i"])] = r["_median"]
-    return found
+    values = df.select(F.posexplode(F.array(*[e.cast("double") for e in exprs.values()])).alias("column", "value"))
+    found = {r["column"]: r["median"] for r in exact_medians(values, "value", ["column"]).collect()}
+    return {name: found.get(i) for i, name in enumerate(exprs)}
 
 
 def nth_values(counted: DataFrame, value: str, weight: str, group: str, ranks: dict[str, list[int]]) -> dict:
