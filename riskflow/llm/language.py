@@ -194,17 +194,18 @@ def _parts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordB
 
 def with_language(docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None,
                   least: float = 0.5, penalty: float = 12.0) -> DataFrame:
-    """The rows, with all their columns, that are mostly in one of ``languages`` (all that the model knows, if None).
+    """The rows, with all their columns, that are mostly in ``languages`` (all that the model knows, if None).
 
-    A text goes if its main language is another one or has less than the share
-    ``least`` of its words. Null texts and texts without a letter go too.
+    At least the share ``least`` of a text's words must be in one or another of
+    them, so a text that mixes wanted languages stays. Null texts and texts
+    without a letter go.
     """
-    wanted = np.array([languages is None or name in languages for name in model.languages], dtype=bool)
+    wanted = np.array([languages is None or name in languages for name in model.languages] or [False], dtype=bool)
 
     def kept(batch: list[str]) -> np.ndarray:
         votes = label_texts(model, batch, penalty)[2]
-        most, total = votes.max(axis=1), votes.sum(axis=1)
-        return (total > 0) & (most >= least * total) & np.append(wanted, False)[votes.argmax(axis=1)]
+        total = votes.sum(axis=1)
+        return (total > 0) & (votes[:, wanted].sum(axis=1) >= least * total)
 
     return keep_texts(docs, lambda: kept)
 

@@ -33,9 +33,11 @@ def test_two_hundred_languages(spark):
     model = language.fit(docs)
     got = language.identify(docs, model).collect()
     assert len(got) == 201 and sum(r.lang_pred == f"l{r.doc_id:03}" for r in got) >= 190
-    wanted = sorted(r.doc_id for r in got if r.lang_pred in ("l150", "l003") and r.score >= 0.5)
-    assert sorted(r.doc_id for r in language.with_language(docs, model, ["l150", "l003"]).collect()) == wanted
-    assert {3, 150} <= set(wanted)
+    chosen = {"l150", "l003"}
+    share = {r.doc_id: sum(x.words for x in r.spans if x.lang in chosen) / sum(x.words for x in r.spans) for r in got}
+    kept = {r.doc_id for r in language.with_language(docs, model, chosen).collect()}
+    assert kept == {i for i, s in share.items() if s >= 0.5} and {3, 150} <= kept
+    assert language.with_language(docs, model).count() == 201
 
 
 def test_word_ids_equal_the_library():
