@@ -13,6 +13,10 @@ from riskflow.llm import jobs, language, packing, repeats, simhash, toxicity
 from riskflow.llm.frames import stored
 
 
+# The languages to train on; None stands for all that the corpus has labels of.
+LANGUAGES: tuple[str, ...] | None = None
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic, by a model of the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -20,8 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which at least half the words are in one language that the labelled ones teach."""
-    return language.with_language(docs, jobs.fitted_language_model(docs))
+    """Documents of which at least half the words are in the wanted languages."""
+    return language.with_language(docs, jobs.fitted_language_model(docs), LANGUAGES)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
