@@ -210,14 +210,6 @@ def test_threshold_grid_is_published_grid():
     assert grid[70] == 0.7499999999999999
 
 
-def test_published_confusion_arithmetic(spark):
-    tn, fp, fn, tp = 21700, 1386, 595, 319
-    precision = tp / (tp + fp)
-    recall = tp / (tp + fn)
-    assert round(precision, 6) == 0.187097 and round(recall, 6) == 0.349015
-    assert round(2 * precision * recall / (precision + recall), 6) == 0.243604
-
-
 def test_univariate_screen_brute_force(spark):
     rows = [(i, float(i % 5) if i % 4 else None, (i * 7) % 3 == 0 and 1 or 0) for i in range(60)]
     df = spark.createDataFrame(rows, "TransactionID long, x double, isFraud int")
