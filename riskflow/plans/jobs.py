@@ -238,14 +238,14 @@ def stream_identity_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_work_path(spark, "session-stream")
     stream_identity.run_session_aggregate_stream(spark, Tables(spark, folder).path("identity_sessions"),
                                                  os.path.join(out, "table"), os.path.join(out, "_checkpoint"))
-    return stream_identity.stored_aggregate(spark, os.path.join(out, "table"))
+    return stream_identity.streamed_aggregate(spark, os.path.join(out, "table"))
 
 
 def upsert_identity_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """The stored session aggregate after merging the session feed in two increments.
 
-    Sessions of one transaction can arrive in either, so the second increment
-    updates rows of the first. Each is named after its input files, so merging
+    Sessions of one transaction can arrive in either, so both can count towards
+    its row. Each is named after its input files, so merging
     it again changes nothing.
     """
     out = fresh_work_path(spark, "session-upsert")

@@ -1,21 +1,24 @@
 """Keep the per-transaction session aggregate current as session rows keep arriving.
 
-Two forms share one stored table (:class:`KeyedTable`) holding mergeable state
-next to the 18 final features:
+The store is append-only: each increment adds the mergeable state of its own
+transactions, in a partition named after the increment, and readers combine the
+states. An increment therefore costs what it brings, however large the store
+is, and writing it again replaces its own partition with the same rows.
 
-* :func:`upsert_sessions` merges a batch increment: the state of the touched
-  keys is combined with the increment's state and those rows are replaced;
+* :func:`upsert_sessions` adds a batch increment; :func:`stored_aggregate` adds
+  up all increments of a transaction.
 * :func:`run_session_aggregate_stream` runs a checkpointed streaming
-  aggregation (state kept by Spark's state store, ``update`` output mode) and
-  replaces the changed keys' rows after every micro-batch.
-
-Both commits are idempotent by increment id, so re-running a merge or
-restarting the stream neither loses nor double-counts rows.
+  aggregation, whose micro-batches hold the complete state of the transactions
+  they changed; :func:`streamed_aggregate` takes each transaction's latest.
 """
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskflow import config as cfg
 from riskflow.operators.identity import (
@@ -25,62 +28,68 @@ from riskflow.operators.identity import (
     session_state,
     session_state_exprs,
 )
-from riskflow.session import materialize
-from riskflow.sources.keyed_table import KeyedTable
 from riskflow.sources.tables import conform_sessions, stream_source_path
 
-FINAL_COLUMNS = [
-    cfg.KEY, "session_count", "devicetype_unique_count", "devicetype_missing_rate", "deviceinfo_unique_count",
-    "deviceinfo_missing_rate", "id_numeric_missing_rate", "id_numeric_present_count",
-] + [f"agg_{c}" for c in cfg.ID_NUMERIC_COLS]
+_SESSION_DDL = ", ".join(f"{name} {typ}" for name, typ in cfg.SESSION_SCHEMA)
+_INCREMENT = "increment"
+
+
+def _append(states: DataFrame, root: str, increment: str) -> None:
+    states.withColumn(_INCREMENT, F.lit(increment)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(_INCREMENT).parquet(root)
 
 
-def stored_aggregate(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current aggregate (final columns only), or None before the first merge."""
-    table = KeyedTable(spark, root, cfg.KEY).read()
-    return None if table is None else table.select(*FINAL_COLUMNS)
+def _stored_states(spark: SparkSession, root: str) -> DataFrame:
+    """All stored states with their increment; no rows before the first one."""
+    schema = session_state(spark.createDataFrame([], _SESSION_DDL)).schema.add(_INCREMENT, "string")
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def stored_aggregate(spark: SparkSession, root: str) -> DataFrame:
+    """The session features of every transaction over all increments merged so far."""
+    return finalize_session_state(merge_session_state(_stored_states(spark, root)))
 
 
 def upsert_sessions(spark: SparkSession, root: str, sessions: DataFrame, increment_id: str) -> bool:
     """Merge newly arrived session rows into the stored aggregate; False when already merged."""
-    table = KeyedTable(spark, root, cfg.KEY)
-    # The increment's state is read several times by the merge, so it is checkpointed once.
-    increment_state = materialize(session_state(conform_sessions(sessions)))
+    increment = "sha256-" + hashlib.sha256(increment_id.encode()).hexdigest()  # ids may be longer than a folder name
+    if not _stored_states(spark, root).where(F.col(_INCREMENT) == increment).isEmpty():
+        return False
+    _append(session_state(conform_sessions(sessions)), root, increment)
+    return True
 
-    def combine(states: DataFrame) -> DataFrame:
-        merged = merge_session_state(states.select(cfg.KEY, *STATE_COLUMNS))
-        return merged.join(finalize_session_state(merged), cfg.KEY)
 
-    return table.merge_with(increment_state.join(finalize_session_state(increment_state), cfg.KEY), combine,
-                            increment_id)
+def streamed_aggregate(spark: SparkSession, root: str) -> DataFrame:
+    """The session features of every transaction as of the stream's last micro-batch."""
+    latest = _stored_states(spark, root).groupBy(cfg.KEY).agg(
+        F.max_by(F.struct(*STATE_COLUMNS), _INCREMENT).alias("state"))
+    return finalize_session_state(latest.select(cfg.KEY, "state.*"))
 
 
 def run_session_aggregate_stream(spark: SparkSession, source_path: str, root: str, checkpoint: str,
                                  max_files_per_trigger: int | None = None) -> None:
-    """Aggregate a session file stream into the stored table until the available input is consumed.
+    """Aggregate a session file stream into the store until the available input is consumed.
 
     The streaming aggregation keeps per-key state in Spark's checkpointed
     state store; each micro-batch emits the keys it changed (``update`` mode)
-    with their complete state, and those rows replace the stored ones under the
-    micro-batch id.
+    with their complete state. A micro-batch that is replayed after a stop
+    replaces its own partition. ``root`` and ``checkpoint`` belong together:
+    a stream with a new checkpoint needs a new root.
     """
-    reader = spark.readStream.schema(", ".join(f"{n} {t}" for n, t in cfg.SESSION_SCHEMA))
+    reader = spark.readStream.schema(_SESSION_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = conform_sessions(reader.parquet(stream_source_path(source_path)))
     state = stream.groupBy(cfg.KEY).agg(*session_state_exprs())
-    table = KeyedTable(spark, root, cfg.KEY)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch feeds several actions of the commit, so it is computed once.
-        batch.persist()
-        try:
-            rows = batch.join(finalize_session_state(batch), cfg.KEY)
-            table.replace_rows(rows, f"stream-batch-{batch_id}")
-        finally:
-            batch.unpersist()
+        _append(batch, root, f"batch-{batch_id:012d}")
 
     query = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(write_batch).trigger(availableNow=True).start())
     query.awaitTermination()
-

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,7 +115,7 @@ def test_session_stream_matches_batch_after_restart(spark, sf001):
     table, ckpt = os.path.join(out, "table"), os.path.join(out, "ckpt")
     stream_identity.run_session_aggregate_stream(spark, src, table, ckpt, max_files_per_trigger=1)
     stream_identity.run_session_aggregate_stream(spark, src, table, ckpt, max_files_per_trigger=1)
-    got = stream_identity.stored_aggregate(spark, table)
+    got = stream_identity.streamed_aggregate(spark, table)
     want = aggregate_sessions(Tables(spark, sf001).sessions())
     assert_same_rows(got.columns, [tuple(r) for r in got.collect()], want.columns, [tuple(r) for r in want.collect()])
 
@@ -139,20 +140,27 @@ def test_full_model_beats_chance_on_holdout(spark, sf001):
     assert auc >= 0.65
 
 
-def test_keyed_table_rewrites_only_touched_buckets(spark):
-    from riskflow.sources.keyed_table import KeyedTable
-
-    root = tempfile.mkdtemp(prefix="riskflow-keyed-")
-    table = KeyedTable(spark, root, "k", buckets=8)
-    table.replace_rows(spark.createDataFrame([(i, float(i)) for i in range(100)], "k long, v double"), "first")
-    before = table._latest()[1]
-    table.replace_rows(spark.createDataFrame([(3, -3.0)], "k long, v double"), "second")
-    after = table._latest()[1]
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert len(changed) == 1
-    rows = {r.k: r.v for r in table.read().collect()}
-    assert len(rows) == 100 and rows[3] == -3.0 and rows[4] == 4.0
-    assert not table.replace_rows(spark.createDataFrame([(3, 9.0)], "k long, v double"), "second")
+def _files(root):
+    return {p: p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+
+
+def test_an_increment_writes_only_its_own_rows(spark):
+    sessions = spark.createDataFrame(
+        [(i, "mobile", 1.0 * i) for i in range(100)], "TransactionID long, DeviceType string, id_01 double")
+    root = os.path.join(tempfile.mkdtemp(prefix="riskflow-upsert-"), "store")
+    assert stream_identity.stored_aggregate(spark, root).isEmpty()
+    assert stream_identity.upsert_sessions(spark, root, sessions, "first")
+    before = _files(root)
+    late = spark.createDataFrame([(3, "desktop", 9.0)], sessions.schema)
+    assert stream_identity.upsert_sessions(spark, root, late, "second")
+    after = _files(root)
+    assert before.items() <= after.items()
+    assert spark.read.parquet(*[str(p) for p in after.keys() - before.keys()]).count() == 1
+    assert not stream_identity.upsert_sessions(spark, root, late, "second")
+    assert _files(root) == after
+    rows = {r.TransactionID: r for r in stream_identity.stored_aggregate(spark, root).collect()}
+    assert len(rows) == 100 and rows[4].session_count == 1
+    assert (rows[3].session_count, rows[3].devicetype_unique_count, rows[3].agg_id_01) == (2, 2, 6.0)
 
 
 def test_training_without_raw_time(spark, sf001):
