@@ -51,13 +51,8 @@ def split_fields(line: Column) -> Column:
 
 
 def typed_columns(fields: Column, schema: Sequence[tuple[str, str]]) -> list[Column]:
-    """Columns of ``schema`` read from a field array through per-file positions ``_pos_<name>``."""
-    out = []
-    for n, t in schema:
-        pos = F.col(f"_pos_{n}")
-        text = F.when(pos > 0, F.try_element_at(fields, pos))
-        out.append(typed_from_text(null_if_missing_token(text), t).alias(n))
-    return out
+    """Columns of ``schema`` read from an array of fields (NULL for missing ones) through positions ``_pos_<name>``."""
+    return [typed_from_text(F.try_element_at(fields, F.nullif(F.col(f"_pos_{n}"), F.lit(0))), t).alias(n) for n, t in schema]
 
 
 def parse_transaction_csv(lines: DataFrame, schema: Sequence[tuple[str, str]] = tuple(cfg.UNLABELLED_SCHEMA)
@@ -86,6 +81,8 @@ def parse_transaction_csv(lines: DataFrame, schema: Sequence[tuple[str, str]] =
     )
     data = data.withColumn("_reason", bad_shape)
     shaped = data.where(F.col("_reason").isNull())
+    # Missing fields become NULL in the array, once, which keeps the code generated for the many columns small.
+    shaped = shaped.withColumn("_fields", F.transform("_fields", null_if_missing_token))
     parsed = shaped.select("file_name", "line_no", "line", *typed_columns(F.col("_fields"), schema))
     accepted = parsed.where(F.col(cfg.KEY).isNotNull()).drop("line")
     quarantine = data.where(F.col("_reason").isNotNull()).select(
