@@ -15,8 +15,10 @@ from riskflow.functions import features as ft
 from riskflow.operators import identity as idn
 from riskflow.operators import profiling as prof
 from riskflow.operators.bursts import activity_bursts
+from riskflow.operators.combinations import HIGH, LOW, signal_combinations
 from riskflow.operators.domains import domain_corrections
 from riskflow.operators.history import combined, device_history, entity_history
+from riskflow.operators.network import network_risk
 from riskflow.operators.references import amount_features as _amount_features
 from riskflow.operators.references import fit_amount_medians as _fit_amount_medians
 from riskflow.operators.references import fit_category_frequencies as _fit_category_frequencies
@@ -352,3 +354,24 @@ def card_activity_bursts(spark: SparkSession, folder: str) -> DataFrame:
 def email_domain_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Which common domain each misspelt e-mail domain stands for."""
     return domain_corrections(_all_transactions(Tables(spark, folder)))
+
+
+# ---------------------------------------------------------------- networks and combinations
+
+
+def network_fraud_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Card accounts at risk through the devices that they share with others."""
+    t = Tables(spark, folder)
+    return network_risk(_all_transactions(t), t.sessions())
+
+
+def risk_signal_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud rate of every combination of five moderate signals, beside the best that its parts reach."""
+    labelled = _amount_vs_own_country(Tables(spark, folder).labelled())
+    return signal_combinations(labelled, {
+        "large_amount": (F.col("amt_vs_country_median"), HIGH),
+        "high_velocity": (ft.counter_total(), HIGH),
+        "weak_identity": (ft.false_flag_count(), HIGH),
+        "new_recipient": (F.col(cfg.RECIPIENT_AGE), LOW),
+        "new_sender": (F.col(cfg.SENDER_HISTORY), LOW),
+    })
