@@ -1,103 +1,132 @@
-"""A lexicon trie intersected with Levenshtein automata, as one table-driven automaton.
+"""A lexicon trie intersected with Levenshtein automata, as one automaton that is built as words reach it.
 
-A state is the set of (trie node, edits left) pairs that a word's prefix can
-reach, so one walk along a word compares it with every term at once. The table
-is small and is walked for a whole batch of words together, a character of
-each at a time.
+A state is the set of places in the trie that a word's prefix can reach, so one
+walk along a word compares it with every term at once. A place is a node with
+the edits left there, or with the letter that must follow where two were
+swapped; "some child of this node, with no edits left" is one place too, so a
+state stays small however many terms go on from a node. States are
+made when a word first reaches them. Cost and memory thus follow the words that
+occur, not the size of lexicon and alphabet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-import numpy as np
-
 MISS, STEM, FUZZY, EXACT = 0, 1, 2, 3
+# A place's second part: edits left at the node, or none left at one of its children.
+_ONE, _NONE, _CHILD = 1, 0, -1
+# Ways between states kept at a time; after that they are made anew.
+_KEPT_WAYS = 500_000
+
+
+class _State(dict):
+    """Where each character leads; ``result`` is what a word that ends here is."""
+
+    __slots__ = ("automaton", "other", "places", "result")
+
+    def __missing__(self, ch: str) -> _State:
+        if any(ch in self.automaton.below(place) for place in self.places):
+            self[ch] = target = self.automaton.after(self.places, ch)
+            return target
+        if self.other is None:  # one way for all characters that no term has next
+            self.other = self.automaton.after(self.places, ch)
+        return self.other
 
 
 class TermAutomaton:
     """Recognises terms, words one edit away from a long term, and words that begin with a stem.
 
     Terms shorter than ``fuzzy_from`` must match exactly. An edit inserts,
-    drops or replaces one character.
+    drops or replaces one character, or swaps two neighbours.
     """
 
     def __init__(self, terms: Iterable[str], stems: Iterable[str], fuzzy_from: int = 5):
-        children: list[dict[str, int]] = [{}]
-        ends, stem_ends, tolerant = set(), set(), set()
-        for kind, entries in ((ends, sorted(set(terms))), (stem_ends, sorted(set(stems)))):
-            for entry in entries:
-                node, path = 0, [0]
-                for ch in entry:
-                    if ch not in children[node]:
-                        children[node][ch] = len(children)
-                        children.append({})
-                    node = children[node][ch]
-                    path.append(node)
-                kind.add(node)
-                if kind is ends and len(entry) >= fuzzy_from:
-                    tolerant.update(path)
-
-        def closed(state: set[tuple[int, int]]) -> frozenset:
-            """With the trie's characters that the word may have dropped."""
-            state |= {(child, 0) for node, left in state if left for child in children[node].values()
-                      if child in tolerant}
-            return frozenset(p for p in state if p[1] or (p[0], 1) not in state)
-
-        def step(state: frozenset, ch: str | None) -> frozenset:
-            reached = set()
-            for node, left in state:
-                if ch in children[node]:
-                    reached.add((children[node][ch], left))
-                if left and node in tolerant:
-                    reached.add((node, 0))
-                    reached.update((c, 0) for c in children[node].values() if c in tolerant)
-            return closed(reached)
-
-        self._codes = np.array(sorted({ord(ch) for node in children for ch in node}), dtype=np.uint32)
-        alphabet = [chr(c) for c in self._codes]
-        start = closed({(0, 1)})
-        ids: dict[frozenset | str, int] = {frozenset(): 0, start: 1, "stem": 2}
-        todo, table = [start], {0: [0] * (len(alphabet) + 1), 2: [2] * (len(alphabet) + 1)}
-        while todo:
-            state = todo.pop()
-            other = step(state, None)
-            near = {ch for node, _ in state for ch in children[node]}
-            row = []
-            for target in [*(step(state, ch) if ch in near else other for ch in alphabet), other]:
-                # A stem decides the word, unless a whole term can still be found exactly.
-                exact = [n for n, left in target if left]
-                key = "stem" if any(n in stem_ends and not children[n] for n in exact) else target
-                if key not in ids:
-                    ids[key] = len(ids)
-                    todo.append(target)
-                row.append(ids[key])
-            table[ids[state]] = row
-        self._next = np.array([table[i] for i in range(len(ids))], dtype=np.int32)
-        self._result = np.zeros(len(ids), dtype=np.int8)
-        self._result[2] = STEM
-        for state, i in ids.items():
-            if state != "stem":
-                found = {left for node, left in state if node in ends and (left or node in tolerant)}
-                self._result[i] = EXACT if 1 in found else FUZZY if found else MISS
-
-    def match(self, words: list[str]) -> np.ndarray:
+        self._children: list[dict[str, list[int]]] = [{}]
+        self._grandchildren: dict[int, dict[str, list[int]]] = {}
+        self._letter_above = [""]  # the letter before a node's own
+        ends: set[int] = set()
+        self._tolerant: set[int] = set()
+        for entry in terms:
+            path = self._add(entry)
+            ends.add(path[-1])
+            if len(entry) >= fuzzy_from:
+                self._tolerant.update(path)
+        self._exact_ends = {(node, _ONE) for node in ends}
+        ends &= self._tolerant
+        self._fuzzy_ends = {(node, _NONE) for node in ends} | {
+            (node, _CHILD) for node in self._tolerant if any(c in ends for c, in self._children[node].values())}
+        self._stem_ends = {(self._add(entry)[-1], _ONE) for entry in stems}
+        self._restart()
+
+    def _add(self, entry: str) -> list[int]:
+        path, last = [0], ""
+        for ch in entry:
+            below = self._children[path[-1]]
+            if ch not in below:
+                below[ch] = [len(self._children)]
+                self._children.append({})
+                self._letter_above.append(last)
+            path.append(below[ch][0])
+            last = ch
+        return path
+
+    def _restart(self) -> None:
+        self._states: dict[frozenset, _State] = {}
+        self._ways = 0
+        self._start = self._state({(0, _ONE)})
+
+    def below(self, place: tuple[int, int | str]) -> dict[str, list[int]]:
+        """The nodes that each character leads to from a place."""
+        node, left = place
+        if isinstance(left, str):
+            return {left: [node]}
+        if left != _CHILD:
+            return self._children[node]
+        if node not in self._grandchildren:
+            ways = self._grandchildren[node] = {}
+            for child, in self._children[node].values():
+                if child in self._tolerant:
+                    for ch, nodes in self._children[child].items():
+                        ways.setdefault(ch, []).extend(nodes)
+        return self._grandchildren[node]
+
+    def _state(self, places: set[tuple[int, int | str]]) -> _State:
+        # The word may have dropped the next character of a term.
+        places |= {(node, _CHILD) for node, left in places if left == _ONE and node in self._tolerant}
+        key = frozenset(p for p in places if p[1] != _NONE or (p[0], _ONE) not in places)
+        state = self._states.get(key)
+        if state is None:
+            state = self._states[key] = _State()
+            state.automaton, state.places, state.other = self, key, None
+            state.result = EXACT if key & self._exact_ends else FUZZY if key & self._fuzzy_ends else MISS
+            # A stem decides the word, unless a whole term can still be found exactly.
+            if any(not self._children[node] for node, _ in key & self._stem_ends):
+                state.result = STEM
+        return state
+
+    def after(self, places: frozenset, ch: str) -> _State:
+        """The state that a character leads to."""
+        self._ways += 1
+        reached = set()
+        for place in places:
+            node, left = place
+            reached.update((n, _ONE if left == _ONE else _NONE) for n in self.below(place).get(ch, ()))
+            if left == _ONE and node in self._tolerant:
+                reached |= {(node, _NONE), (node, _CHILD)}
+                reached.update((n, self._letter_above[n]) for n in self.below((node, _CHILD)).get(ch, ()))
+        return self._state(reached)
+
+    def match(self, words: list[str]) -> list[int]:
         """MISS, STEM, FUZZY or EXACT for each word."""
-        lengths = np.array([len(w) for w in words], dtype=np.int64)
-        order = np.argsort(-lengths, kind="stable")
-        code = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4")
-        letters = np.searchsorted(self._codes, code)
-        other = len(self._codes)
-        letters[letters < other] = np.where(self._codes[letters[letters < other]] == code[letters < other],
-                                            letters[letters < other], other)
-        begins = (np.cumsum(lengths) - lengths)[order]
-        sorted_lengths = lengths[order]
-        state = np.ones(len(words), dtype=np.int32)
-        for t in range(int(sorted_lengths[0]) if len(words) else 0):
-            n = int(np.searchsorted(-sorted_lengths, -t, "left"))
-            state[:n] = self._next[state[:n], letters[begins[:n] + t]]
-            if not state[:n].any():
-                break
-        out = np.zeros(len(words), dtype=np.int8)
-        out[order] = self._result[state]
-        return out
+        found = []
+        for word in words:
+            if self._ways > _KEPT_WAYS:
+                self._restart()
+            state = self._start
+            for ch in word:
+                state = state[ch]
+                if not state.places or state.result == STEM:
+                    break
+            found.append(state.result)
+        return found

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from riskflow.llm.frames import by_bytes, keep_texts, stored, texts
 from riskflow.llm.term_automaton import EXACT, FUZZY, STEM, TermAutomaton
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Letters, with single digits or symbols between them that may stand for a letter.
+_WORD = re.compile(r"[^\W\d_]+(?:[\d*@$][^\W\d_]+)*")
 _STEM_LENGTHS = (4, 5)
 _QUOTES = "\"“”„«»"
 # Words a task remembers before it starts afresh, and characters read at a time.
@@ -70,7 +71,7 @@ class TermCounter:
             if len(self._known) > _REMEMBERED:
                 self._known.clear()
             new = [w for w in {w for ws in words for w in ws} if w not in self._known]
-            self._known.update(zip(new, self._automaton.match(new).tolist(), strict=True))
+            self._known.update(zip(new, self._automaton.match(new), strict=True))
             for text, ws in zip(group, words, strict=True):
                 if any(map(self._known.__getitem__, ws)):
                     self._count(text, out[at])
