@@ -1,5 +1,6 @@
 """Exact medians by brackets: ties, NULL groups, hot values, and medians that the first bracket misses."""
 
+import statistics
 import random
 from statistics import median
 
@@ -40,3 +41,14 @@ def test_medians_of_many_columns(spark, monkeypatch, brackets):
     wide = {g: F.when(F.col("g") == g, F.col("v")) for g in ("ties", "one", "none", "hot", "wide", "halves")}
     assert ordering.column_medians(table, wide) == {g: expected(rows).get(g) for g in wide}
     assert ordering.column_medians(table.where("false"), ["v"]) == {"v": None}
+
+
+def test_column_medians_of_any_size_and_sign_without_a_row_per_value(spark, monkeypatch):
+    random_ = random.Random(3)
+    made = [(random_.uniform(-1, 1) * 10.0 ** random_.randrange(-200, 200), float(random_.randrange(-2, 3)),
+             random_.choice([None, -1.5]), None, -0.0 if i % 2 else 8.0) for i in range(1000)]
+    table = spark.createDataFrame(made, "a double, b double, c double, d double, e double").repartition(5)
+    monkeypatch.setattr(ordering.F, "posexplode", None)
+    got = ordering.column_medians(table, table.columns)
+    wanted = {name: [v for v in column if v is not None] for name, column in zip("abcde", zip(*made))}
+    assert got == {name: statistics.median(v) if v else None for name, v in wanted.items()}
