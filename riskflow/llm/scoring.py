@@ -1,21 +1,25 @@
 """Log-probabilities of whole texts under a language model of the corpus.
 
 Word counts come from all training documents, overall and for each of a few
-kinds of text, which a mixture model over subwords finds in a bounded sample.
-A causal self-attention model reads the words so far and weighs the counts'
-distributions for the next word; it is fitted on a fixed share of the training
-documents, in lessons whose models are averaged. Texts are handled in blocks, and each block
-looks up only the counts of its own words.
+kinds of text, which a mixture model over subwords tells apart. A causal
+self-attention model reads the words so far and weighs the counts'
+distributions for the next word. Both models are fitted on all training
+documents: the first begins with a few of them and is then adjusted to all, the
+other learns in lessons whose models are averaged. Texts are handled in blocks,
+and each block looks up only the counts of its own words.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass, fields, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, fields
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +31,11 @@ from riskflow.llm.tokens import id_encoder
 KINDS = 6
 # Share of a kind's distribution that is left to the distribution over all text.
 _SHARED = 0.1
-_BLOCK_BYTES = 12 << 20
+_BLOCK_BYTES = 8 << 20
+# Windows that the attention reads together, and the fewest steps of a lesson.
+_STEP_WINDOWS, _STEPS = 512, 40
+# Subwords that tell the kinds of text apart.
+_FREQUENT = 2048
 _END = 0  # stands for the end of a text among the words' hashes
 
 
@@ -70,7 +78,7 @@ def _per_text(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def fit_kinds(sample: Indexed, ids: np.ndarray, counts: np.ndarray, vocabulary: int, rounds: int = 25) -> np.ndarray:
     """(vocabulary, KINDS) log-probability of each subword in each kind of text, by expectation maximisation."""
-    frequent = np.argsort(-np.bincount(ids, minlength=vocabulary), kind="stable")[:2048]
+    frequent = np.argsort(-np.bincount(ids, minlength=vocabulary), kind="stable")[:_FREQUENT]
     column = np.full(vocabulary, -1)
     column[frequent] = np.arange(len(frequent))
     text = np.repeat(np.arange(len(sample.lengths)), sample.lengths)
@@ -99,10 +107,49 @@ def fit_kinds(sample: Indexed, ids: np.ndarray, counts: np.ndarray, vocabulary:
     return out
 
 
-def kind_of_texts(kinds: np.ndarray, batch: Indexed, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _fit_of_texts(kinds: np.ndarray, batch: Indexed, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """(texts, KINDS) log-probability of each text in each kind, but for a constant of the text."""
     owner = np.repeat(np.arange(len(counts)), counts)
-    per_word = np.stack([np.bincount(owner, c, minlength=len(counts)) for c in kinds[ids].T], axis=1)
-    return _per_text(per_word[batch.rows], batch.lengths).argmax(axis=1)
+    return np.stack([_per_text(np.bincount(owner, c, minlength=len(counts))[batch.rows], batch.lengths) for c in kinds[ids].T], axis=1)
+
+
+def kind_of_texts(kinds: np.ndarray, batch: Indexed, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return _fit_of_texts(kinds, batch, ids, counts).argmax(axis=1)
+
+
+def kind_sums(kinds: np.ndarray, batch: Indexed, ids: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
+    """The texts' log-likelihood, and (vocabulary, KINDS) their subwords counted by the kinds' shares in each text."""
+    fit = _fit_of_texts(kinds, batch, ids, counts)
+    highest = fit.max(axis=1, keepdims=True)
+    member = np.exp(fit - highest)
+    total = member.sum(axis=1, keepdims=True)
+    by_word = [np.bincount(batch.rows, np.repeat(m, batch.lengths), minlength=len(counts)) for m in (member / total).T]
+    return float((highest + np.log(total)).sum()), np.stack(
+        [np.bincount(ids, np.repeat(w, counts), minlength=len(kinds)) for w in by_word], axis=1)
+
+
+def adjust_kinds(blocks: DataFrame, kinds: np.ndarray, rounds: int = 25) -> np.ndarray:
+    """The kinds after expectation maximisation over the training texts of all blocks, until these fit hardly better."""
+    before = None
+    for _ in range(rounds):
+        def sums(rows: Iterator, kinds: np.ndarray = kinds) -> Iterator[tuple]:
+            for r in rows:
+                block = _opened(r)
+                yield len(block.texts.rows), *kind_sums(kinds, *block.of(block.training))
+
+        words, fit, found = blocks.select("training", *_PACKED).rdd.mapPartitions(sums).treeReduce(_added)
+        everywhere = found.sum(axis=1)
+        frequent = np.argsort(-everywhere, kind="stable")[:_FREQUENT]
+        background = everywhere[frequent] + 0.1
+        background /= background.sum()
+        share = found[frequent] + 20 * background[:, None]
+        kinds = np.zeros_like(kinds)
+        kinds[frequent] = np.log(share / share.sum(axis=0) / background[:, None])
+        # The first round still has the sample's subwords.
+        if before is not None and fit - before < 1e-3 * words:
+            break
+        before = fit
+    return kinds
 
 
 def probabilities(found: np.ndarray, totals: np.ndarray, distinct: int) -> np.ndarray:
@@ -112,48 +159,100 @@ def probabilities(found: np.ndarray, totals: np.ndarray, distinct: int) -> np.nd
     return np.hstack([everywhere, (1 - _SHARED) * found / np.maximum(totals, 1) + _SHARED * everywhere])
 
 
-def _coded(docs: DataFrame, tokenizer_json: str, kinds: np.ndarray) -> DataFrame:
-    """Texts in blocks, each text as rows of its block's distinct words, and one table row for each such word.
+_PACKED = ("texts", "lengths", "subwords", "sizes")
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some texts, which of them are learned from, and the subwords of their distinct words."""
+    texts: Indexed
+    training: np.ndarray
+    ids: np.ndarray
+    sizes: np.ndarray
+
+    def of(self, some: np.ndarray) -> tuple[Indexed, np.ndarray, np.ndarray]:
+        """Only some of the texts, as rows of the same words, with the words' subwords."""
+        rows = self.texts.rows[np.repeat(some, self.texts.lengths)]
+        return Indexed(self.texts.words, rows, self.texts.lengths[some]), self.ids, self.sizes
+
+
+def _opened(row) -> Block:
+    rows, lengths, ids, sizes = (unpacked(row[name]) for name in _PACKED)
+    return Block(Indexed([], rows, lengths.astype(np.int64)), np.frombuffer(row["training"], dtype=bool), ids, sizes)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time, as a block's texts are large."""
+    for b in batches:
+        for i in range(len(b)):
+            yield b.slice(i, 1).to_pylist()[0]
 
-    A text's row has ``doc_id``, its ``row`` among the block's texts and its
-    ``length`` in words; the first also has the words of all the block's texts
-    and the subwords of its distinct words, compressed. A word's row has its hash
-    as ``word``, its ``row`` among the block's words, and its counts per kind in
-    the block's training texts.
-    """
-    of_text = {"block": pa.int64(), "doc_id": pa.int64(), "length": pa.int64(), "texts": pa.binary(),
-               "subwords": pa.binary(), "sizes": pa.binary()}
-    of_word = {"word": pa.int64(), "row": pa.int32()} | {f"n{k}": pa.int64() for k in range(KINDS)}
-    schema = pa.schema(of_text | of_word)
 
-    def rows(n: int, **columns) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type)
-                                           for f in schema], schema=schema)
+def _added(a: tuple, b: tuple) -> tuple:
+    return tuple(x + y for x, y in zip(a, b, strict=True))
+
+
+def _coded(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """Texts in blocks, a row each: the texts' ids, the texts as rows of the block's distinct words, and these words' hashes."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 32
         for b in batches:
-            at, plain = 0, b.column("text").to_pylist()
-            for group in by_bytes(plain, [len(t) for t in plain], _BLOCK_BYTES):
+            bytes_of = pc.binary_length(b.column("text")).to_pylist()
+            at = 0
+            for group in by_bytes(bytes_of, bytes_of, _BLOCK_BYTES):
                 part, at = b.slice(at, len(group)), at + len(group)
-                indexed = index(group)
-                ids, sizes = subwords(tokenizer_json, indexed.words)
-                kind = kind_of_texts(kinds, indexed, ids, sizes)
-                training = np.repeat(part.column("training").to_numpy(zero_copy_only=False), indexed.lengths)
-                code = indexed.rows.astype(np.int64) * KINDS + np.repeat(kind, indexed.lengths)
-                counted = np.bincount(code[training], minlength=len(indexed.words) * KINDS).reshape(-1, KINDS)
-                rest = [None] * (len(group) - 1)
-                yield rows(len(group), block=np.full(len(group), block), doc_id=part.column("doc_id"), row=np.arange(len(group)),
-                           length=indexed.lengths,
-                           **{name: [packed(x), *rest] for name, x in (
-                               ("texts", indexed.rows), ("subwords", ids), ("sizes", sizes))})
-                yield rows(len(counted), block=np.full(len(counted), block), word=hashes(indexed.words),
-                           row=np.arange(len(counted)), **{f"n{k}": counted[:, k] for k in range(KINDS)})
-                block += 1
+                block = index(part.column("text").to_pylist())
+                ids, sizes = subwords(tokenizer_json, block.words)
+                training = part.column("training").to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_pydict({
+                    "block": [number], "doc_ids": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                    "training": [training.tobytes()], "words": [hashes(block.words).tobytes()],
+                    **{name: [packed(x)] for name, x in zip(_PACKED, (block.rows, block.lengths, ids, sizes), strict=True)}})
+                number += 1
         id_encoder.cache_clear()  # the worker goes on to score texts and needs the memory
 
-    return docs.mapInArrow(coded, "block long, doc_id long, length long, texts binary, subwords binary, sizes binary, "
-                           "word long, row int, " + ", ".join(f"n{k} long" for k in range(KINDS)))
+    return docs.mapInArrow(coded, "block long, doc_ids array<long>, training binary, words binary, "
+                           + ", ".join(f"{name} binary" for name in _PACKED))
+
+
+def _counted(blocks: DataFrame, kinds: np.ndarray) -> DataFrame:
+    """(word, n0, n1, ...): how often each block's training texts of each kind have a word, by its hash."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r in _rows(batches):
+            block = _opened(r)
+            texts_, ids, sizes = block.of(block.training)
+            kind = np.repeat(kind_of_texts(kinds, texts_, ids, sizes), texts_.lengths)
+            found = np.bincount(texts_.rows.astype(np.int64) * KINDS + kind, minlength=len(sizes) * KINDS).reshape(-1, KINDS)
+            yield pa.RecordBatch.from_pydict({"word": np.frombuffer(r["words"], dtype=np.int64)} | {
+                f"n{k}": found[:, k] for k in range(KINDS)})
+
+    return blocks.select("training", "words", *_PACKED).mapInArrow(
+        counted, "word long, " + ", ".join(f"n{k} long" for k in range(KINDS)))
+
+
+def _with_counts(blocks: DataFrame, totals: DataFrame) -> DataFrame:
+    """The blocks with ``found``, the counts by kind of each of their words, in place of the words' hashes."""
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r in _rows(batches):
+            words = np.frombuffer(r["words"], dtype=np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "of": np.full(len(words), r["block"]), "row": np.arange(len(words), dtype=np.int32), "word": words})
+
+    def joined(block: pa.Table, counts: pa.Table) -> pa.Table:
+        order = np.argsort(counts.column("row").to_numpy())
+        found = np.stack([counts.column(f"n{k}").to_numpy() for k in range(KINDS)], axis=1)[order]
+        return block.append_column("found", pa.array([found.astype("<i8").tobytes()], pa.binary()))
+
+    words = blocks.select("block", "words").mapInArrow(wanted, "of long, row int, word long").join(totals, "word").drop("word")
+    return blocks.drop("words").groupBy("block").cogroup(words.groupBy("of")).applyInArrow(
+        joined, "block long, doc_ids array<long>, training binary, " + ", ".join(f"{name} binary" for name in (*_PACKED, "found")))
+
+
+def _found(row) -> np.ndarray:
+    return np.frombuffer(row["found"], dtype="<i8").reshape(-1, KINDS)
 
 
 def _untrained(kinds: np.ndarray) -> AttentionModel:
@@ -165,7 +264,7 @@ def _untrained(kinds: np.ndarray) -> AttentionModel:
 
 
 def _teach(model: AttentionModel, sample: Indexed, ids: np.ndarray, counts: np.ndarray, kinds: np.ndarray,
-           found: np.ndarray, totals: np.ndarray, distinct: int, epochs: int) -> int:
+           found: np.ndarray, totals: np.ndarray, distinct: int) -> int:
     """Fits the model on the sample, each text's own words taken out of the counts; returns the number of windows."""
     kind = np.repeat(kind_of_texts(kinds, sample, ids, counts), sample.lengths)
     text = np.repeat(np.arange(len(sample.lengths)), sample.lengths)
@@ -175,62 +274,54 @@ def _teach(model: AttentionModel, sample: Indexed, ids: np.ndarray, counts: np.n
     others[at, kind] = np.maximum(others[at, kind] - times[same], 0)
     given = probabilities(others, totals, distinct).astype(np.float32)
     place, real = windows(sample.lengths)
-    train(model, ids, counts, _before(place, sample), real, given[place[:, -STRIDE:]], epochs)
+    # One pass is enough for a long lesson; a short one is repeated until it had some steps.
+    epochs = max(1, min(_STEPS, _STEPS * _STEP_WINDOWS // len(place)))
+    train(model, ids, counts, _before(place, sample), real, given[place[:, -STRIDE:]], epochs, _STEP_WINDOWS)
     return len(place)
 
 
-def _blocks(coded: DataFrame, totals: DataFrame):
-    """The texts of each block beside the counts of its words."""
-    wanted = coded.where(F.col("word").isNotNull()).select(F.col("block").alias("of"), "row", "word").join(
-        totals, "word").drop("word")
-    of_texts = coded.where(F.col("length").isNotNull()).select(
-        "block", F.col("row").alias("place"), "doc_id", "length", "texts", "subwords", "sizes")
-    return of_texts.groupBy("block").cogroup(wanted.groupBy("of"))
-
+def _dealt(doc_ids: Sequence[int], rounds: int) -> list[np.ndarray]:
+    """The places of these ids, dealt over the rounds by the ids alone, wherever they stand."""
+    ids = np.array(doc_ids, dtype=np.int64).view(np.uint64)
+    order = np.argsort(ids * np.uint64(0x9E3779B97F4A7C15), kind="stable")
+    return [order[i::rounds] for i in range(rounds)]
 
-def _read_block(left: pa.Table, right: pa.Table) -> tuple[pa.Table, Indexed, np.ndarray, np.ndarray, np.ndarray]:
-    """The block's texts in order, their words, the words' subwords and number of these, and the words' counts per kind."""
-    order = np.argsort(right.column("row").to_numpy())
-    own = np.stack([right.column(f"n{k}").to_numpy() for k in range(KINDS)], axis=1)[order]
-    rows, ids, sizes = (unpacked(left.column(c).drop_null()[0].as_py()) for c in ("texts", "subwords", "sizes"))
-    # The first row's words are in the order in which the texts were read.
-    left = left.sort_by("place")
-    return left, Indexed([], rows, left.column("length").to_numpy()), ids, sizes, own
 
+def fit_attention(blocks: DataFrame, kinds: np.ndarray, sums: np.ndarray, distinct: int, lesson_docs: int,
+                  share: float = 1.0, rounds: int = 3) -> AttentionModel:
+    """The attention model of the blocks' training texts.
 
-def fit_attention(coded: DataFrame, totals: DataFrame, kinds: np.ndarray, sums: np.ndarray, distinct: int,
-                  rounds: int = 3, epochs: int = 2) -> AttentionModel:
-    """The attention model of all blocks: in each round every block trains a copy, and the copies are averaged."""
-
-    def lesson(left: pa.Table, right: pa.Table) -> pa.Table:
-        _, block, ids, sizes, own = _read_block(left, right)
-        columns = {"texts": packed(block.rows), "lengths": packed(block.lengths), "subwords": packed(ids),
-                   "sizes": packed(sizes), "found": own.astype("<i8").tobytes()}
-        return pa.table({name: [data] for name, data in columns.items()})
-
-    lessons = stored(_blocks(coded, totals).applyInArrow(
-        lesson, "texts binary, lengths binary, subwords binary, sizes binary, found binary"), "lessons").rdd
+    In each round every block teaches copies of the model another part of its
+    texts, and the copies are averaged, so blocks of one source each still lead
+    to one model of them all.
+    """
     model = _untrained(kinds)
     names = [f.name for f in fields(AttentionModel)]
 
-    def add(a: list, b: list) -> list:
-        return [x + y for x, y in zip(a, b, strict=True)]
+    def together(lessons: Iterator[tuple]) -> Iterator[tuple]:
+        first = next(lessons, None)
+        if first is not None:
+            yield reduce(_added, lessons, first)
 
-    for _ in range(rounds):
-        def learn(rows: Iterator, start: AttentionModel = model) -> Iterator[list]:
-            total = None
+    for number in range(rounds):
+        def learn(rows: Iterator, start: AttentionModel = model, number: int = number) -> Iterator[tuple]:
             for r in rows:
-                own = replace(start)
-                block = Indexed([], unpacked(r["texts"]), unpacked(r["lengths"]).astype(np.int64))
-                n = _teach(own, block, unpacked(r["subwords"]), unpacked(r["sizes"]), kinds,
-                           np.frombuffer(r["found"], dtype="<i8").reshape(-1, KINDS), sums, distinct, epochs)
-                weighted = [n, *(n * getattr(own, name).astype(np.float64) for name in names)]
-                total = weighted if total is None else add(total, weighted)
-            if total is not None:
-                yield total
-
-        n, *parts = lessons.mapPartitions(learn).treeReduce(add)
-        model = AttentionModel(*((part / n).astype(np.float32) for part in parts))
+                block, found = _opened(r), _found(r)
+                chosen = np.flatnonzero(block.training)
+                part = chosen[_dealt([r["doc_ids"][i] for i in chosen], rounds)[number]]
+                part = part[:math.ceil(share * len(part))]
+                for lesson in np.array_split(part, -(-len(part) // lesson_docs)) if len(part) else ():
+                    own = AttentionModel(*(getattr(start, name).copy() for name in names))
+                    some = np.zeros(len(block.training), dtype=bool)
+                    some[lesson] = True
+                    n = _teach(own, *block.of(some), kinds, found, sums, distinct)
+                    yield n, *(n * getattr(own, name).astype(np.float64) for name in names)
+
+        parts = blocks.rdd.mapPartitions(lambda rows, learn=learn: together(learn(rows)))
+        # A few texts may leave a round without any.
+        learned = parts.union(blocks.sparkSession.sparkContext.parallelize([(0, *[0.0] * len(names))], 1)).treeReduce(_added)
+        if learned[0]:
+            model = AttentionModel(*((part / learned[0]).astype(np.float32) for part in learned[1:]))
     return model
 
 
@@ -246,9 +337,9 @@ def score_texts(batch: Indexed, model: AttentionModel, ids: np.ndarray, counts:
     place, real = windows(batch.lengths)
     given = given.astype(np.float32)
     out = np.zeros(len(batch.rows))
-    for at in range(0, len(place), 2048):
-        now = slice(at, at + 2048)
-        weights, _ = model.weights(parts, _before(place[now], batch))
+    for at in range(0, len(place), _STEP_WINDOWS):
+        now = slice(at, at + _STEP_WINDOWS)
+        weights, *_ = model.weights(parts, _before(place[now], batch))
         scored = place[now, -STRIDE:]
         chance = (weights * given[batch.rows[scored]]).sum(axis=2)
         out[scored[real[now]]] = np.log10(chance[real[now]])
@@ -256,7 +347,7 @@ def score_texts(batch: Indexed, model: AttentionModel, ids: np.ndarray, counts:
 
 
 def score_documents(docs: DataFrame, training: Column, tokenizer_json: str, sample_docs: int = 1500,
-                    attention_docs: int = 300, attention_share: float = 1 / 64) -> DataFrame:
+                    attention_docs: int = 2000, attention_share: float = 1.0) -> DataFrame:
     """Per document: n_tokens, n_known, train_tokens, base_score and score, both log10 probabilities.
 
     ``training`` is a condition on ``doc_id``: those documents are learned from,
@@ -264,10 +355,10 @@ def score_documents(docs: DataFrame, training: Column, tokenizer_json: str, samp
     space) and one end. ``base_score`` is that of the word counts alone with 0.1
     added to each. Null and empty texts are an end alone; a null id is never
     learned from. Without training text every token is equally unknown.
-    About ``sample_docs`` documents tell the kinds of text. The attention is
-    fitted on ``attention_share`` of the training documents, chosen by their ids,
-    in lessons of about ``attention_docs``, and on one lesson at least. The word
-    counts are those of all training documents.
+    The search for kinds of text begins with about ``sample_docs`` documents and
+    goes on with all training documents. The attention learns from all of them
+    too, or from ``attention_share`` of them, in lessons of at most
+    ``attention_docs``.
     """
     from tokenizers import Tokenizer
 
@@ -276,34 +367,29 @@ def score_documents(docs: DataFrame, training: Column, tokenizer_json: str, samp
     drawn = [r["text"] for r in known.where(F.col("training") & (
         F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, sample_docs / max(n, 1))) + 1)).select(
         "doc_id", "text").orderBy("doc_id", "text").collect()]
-    sample = index(drawn)
-    ids, counts = subwords(tokenizer_json, sample.words)
-    kinds = fit_kinds(sample, ids, counts, Tokenizer.from_str(tokenizer_json).get_vocab_size()) if len(
-        sample.lengths) else np.zeros((Tokenizer.from_str(tokenizer_json).get_vocab_size(), KINDS), dtype=np.float32)
-    coded = stored(_coded(known, tokenizer_json, kinds), "coded-texts")
-    words = coded.where(F.col("word").isNotNull())
+    kinds = np.zeros((Tokenizer.from_str(tokenizer_json).get_vocab_size(), KINDS), dtype=np.float32)
+    blocks = stored(_coded(known, tokenizer_json), "coded-texts")
+    if drawn:
+        sample = index(drawn)
+        kinds = adjust_kinds(blocks, fit_kinds(sample, *subwords(tokenizer_json, sample.words), len(kinds)))
     columns = [f"n{k}" for k in range(KINDS)]
-    totals = stored(words.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]), "word-counts")
+    totals = stored(_counted(blocks, kinds).groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]), "word-counts")
     seen = sum((F.col(c) for c in columns), F.lit(0)) > 0
     *sums, distinct = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in columns], F.count_if(seen)).first()
     sums = np.array(sums, dtype=np.float64)
-    model = None
-    if n:
-        share = min(1.0, max(attention_share, attention_docs / n))
-        taught = known.where(F.col("training") & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share) + 1))
-        taught = taught.repartition(max(1, round(n * share / attention_docs)), "doc_id").sortWithinPartitions("doc_id")
-        lessons = stored(_coded(taught, tokenizer_json, kinds), "coded-lessons")
-        model = fit_attention(lessons, totals, kinds, sums, distinct)
-
-    def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        left, block, ids, sizes, own = _read_block(left, right)
-        given = probabilities(own, sums, distinct)
-        base = _per_text(np.log10(given[:, 0])[block.rows], block.lengths)
-        return pa.table({
-            "doc_id": left.column("doc_id"), "n_tokens": block.lengths,
-            "n_known": _per_text((own.sum(axis=1) > 0).astype(np.int64)[block.rows], block.lengths),
-            "train_tokens": np.full(len(left), int(sums.sum())), "base_score": base,
-            "score": base if model is None else score_texts(block, model, ids, sizes, given)})
-
-    return _blocks(coded, totals).applyInArrow(
-        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    blocks = stored(_with_counts(blocks, totals), "counted-texts")
+    model = fit_attention(blocks, kinds, sums, distinct, attention_docs, attention_share) if n else None
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r in _rows(batches):
+            block, own = _opened(r), _found(r)
+            rows, lengths = block.texts.rows, block.texts.lengths
+            given = probabilities(own, sums, distinct)
+            base = _per_text(np.log10(given[:, 0])[rows], lengths)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(r["doc_ids"], pa.int64()), "n_tokens": lengths,
+                "n_known": _per_text((own.sum(axis=1) > 0).astype(np.int64)[rows], lengths),
+                "train_tokens": np.full(len(lengths), int(sums.sum())), "base_score": base,
+                "score": base if model is None else score_texts(block.texts, model, block.ids, block.sizes, given)})
+
+    return blocks.mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -302,3 +302,21 @@ def test_attention_learns_from_documents_wherever_they_stand(spark):
     forwards, backwards = scores(rows), scores(rows[::-1])
     apart = [abs(forwards[i] - backwards[i]) / 41 for i in range(600)]
     assert max(apart) < 0.01
+
+
+def test_attention_learns_from_every_training_document(spark):
+    random_ = random.Random(7)
+    words = [a + b for a in "kmptr" for b in ("a", "an", "at", "o", "ost", "ox")]
+    texts = [random_.choices(words, k=40) for _ in range(600)]
+    content, _ = tokenizer("word_bpe_49k.json")
+
+    def held_out(ordered):
+        rows = [(i, " ".join(sorted(t) if i in ordered else t)) for i, t in enumerate(texts)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        got = scoring.score_documents(docs, F.col("doc_id") % 10 != 0, content, 1500, 50).where("doc_id % 10 = 0")
+        return {r.doc_id: (r.base_score, r.score) for r in got.collect()}
+
+    # Another order of their words leaves all counts as they are: only the attention can notice.
+    before, after = held_out(()), held_out((3, 4, 5))
+    assert [b for b, _ in before.values()] == pytest.approx([after[i][0] for i in before])
+    assert max(abs(s - after[i][1]) for i, (_, s) in before.items()) > 1e-3
