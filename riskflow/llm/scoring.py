@@ -12,10 +12,10 @@ and each block looks up only the counts of its own words.
 from __future__ import annotations
 
 import math
+import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, fields
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from riskflow.llm.tokens import id_encoder
 KINDS = 6
 # Share of a kind's distribution that is left to the distribution over all text.
 _SHARED = 0.1
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 # Windows that the attention reads together, and the fewest steps of a lesson.
 _STEP_WINDOWS, _STEPS = 512, 40
 # Subwords that tell the kinds of text apart.
@@ -132,12 +132,11 @@ def adjust_kinds(blocks: DataFrame, kinds: np.ndarray, rounds: int = 25) -> np.n
     """The kinds after expectation maximisation over the training texts of all blocks, until these fit hardly better."""
     before = None
     for _ in range(rounds):
-        def sums(rows: Iterator, kinds: np.ndarray = kinds) -> Iterator[tuple]:
-            for r in rows:
-                block = _opened(r)
-                yield len(block.texts.rows), *kind_sums(kinds, *block.of(block.training))
+        def sums(r: dict, kinds: np.ndarray = kinds) -> Iterator[tuple]:
+            block = _opened(r)
+            yield len(block.texts.rows), *kind_sums(kinds, *block.of(block.training))
 
-        words, fit, found = blocks.select("training", *_PACKED).rdd.mapPartitions(sums).treeReduce(_added)
+        words, fit, found = _summed(blocks.select("training", *_PACKED), sums)
         everywhere = found.sum(axis=1)
         frequent = np.argsort(-everywhere, kind="stable")[:_FREQUENT]
         background = everywhere[frequent] + 0.1
@@ -192,6 +191,22 @@ def _added(a: tuple, b: tuple) -> tuple:
     return tuple(x + y for x, y in zip(a, b, strict=True))
 
 
+def _summed(blocks: DataFrame, parts_of: Callable[[dict], Iterator[tuple]]) -> tuple | None:
+    """The sums of what all blocks give, added up in each task first; None if they give nothing."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for r in _rows(batches):
+            for part in parts_of(r):
+                total = part if total is None else _added(total, part)
+        yield pa.RecordBatch.from_pydict({"total": [pickle.dumps(total)]})
+
+    def both(a: tuple | None, b: tuple | None) -> tuple | None:
+        return _added(a, b) if a and b else a or b
+
+    return blocks.mapInArrow(summed, "total binary").rdd.map(lambda r: pickle.loads(r["total"])).treeReduce(both)
+
+
 def _coded(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Texts in blocks, a row each: the texts' ids, the texts as rows of the block's distinct words, and these words' hashes."""
 
@@ -298,30 +313,23 @@ def fit_attention(blocks: DataFrame, kinds: np.ndarray, sums: np.ndarray, distin
     model = _untrained(kinds)
     names = [f.name for f in fields(AttentionModel)]
 
-    def together(lessons: Iterator[tuple]) -> Iterator[tuple]:
-        first = next(lessons, None)
-        if first is not None:
-            yield reduce(_added, lessons, first)
-
     for number in range(rounds):
-        def learn(rows: Iterator, start: AttentionModel = model, number: int = number) -> Iterator[tuple]:
-            for r in rows:
-                block, found = _opened(r), _found(r)
-                chosen = np.flatnonzero(block.training)
-                part = chosen[_dealt([r["doc_ids"][i] for i in chosen], rounds)[number]]
-                part = part[:math.ceil(share * len(part))]
-                for lesson in np.array_split(part, -(-len(part) // lesson_docs)) if len(part) else ():
-                    own = AttentionModel(*(getattr(start, name).copy() for name in names))
-                    some = np.zeros(len(block.training), dtype=bool)
-                    some[lesson] = True
-                    n = _teach(own, *block.of(some), kinds, found, sums, distinct)
-                    yield n, *(n * getattr(own, name).astype(np.float64) for name in names)
-
-        parts = blocks.rdd.mapPartitions(lambda rows, learn=learn: together(learn(rows)))
-        # A few texts may leave a round without any.
-        learned = parts.union(blocks.sparkSession.sparkContext.parallelize([(0, *[0.0] * len(names))], 1)).treeReduce(_added)
-        if learned[0]:
-            model = AttentionModel(*((part / learned[0]).astype(np.float32) for part in learned[1:]))
+        def learn(r: dict, start: AttentionModel = model, number: int = number) -> Iterator[tuple]:
+            block, found = _opened(r), _found(r)
+            chosen = np.flatnonzero(block.training)
+            part = chosen[_dealt([r["doc_ids"][i] for i in chosen], rounds)[number]]
+            part = part[:math.ceil(share * len(part))]
+            for lesson in np.array_split(part, -(-len(part) // lesson_docs)) if len(part) else ():
+                own = AttentionModel(*(getattr(start, name).copy() for name in names))
+                some = np.zeros(len(block.training), dtype=bool)
+                some[lesson] = True
+                n = _teach(own, *block.of(some), kinds, found, sums, distinct)
+                yield n, *(n * getattr(own, name).astype(np.float64) for name in names)
+
+        learned = _summed(blocks, learn)
+        if learned:  # a few texts may leave a round without any
+            n, *parts = learned
+            model = AttentionModel(*((part / n).astype(np.float32) for part in parts))
     return model
 
 
