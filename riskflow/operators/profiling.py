@@ -114,7 +114,8 @@ def rank_deciles(df: DataFrame, value: str, key: str = cfg.KEY, out: str = "deci
 def decile_lift(df: DataFrame, value: Column, label: str = cfg.LABEL) -> DataFrame:
     """Per decile of ``value``: rows, fraud rate, and min, exact median and max of the value."""
     rows = df.select(cfg.KEY, label, value.cast("double").alias("value"))
-    dec = rank_deciles(rows, "value", keep=(label,))
+    # The medians read the deciles several times, so the rows are ranked once and kept.
+    dec = materialize(rank_deciles(rows, "value", keep=(label,)).select("decile", "value", label))
     stats = dec.groupBy("decile").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.avg(F.col(label).cast("double")).alias("fraud_rate"),

@@ -286,12 +286,10 @@ def behavioural_signal_report(spark: SparkSession, folder: str) -> DataFrame:
     labelled, unlabelled, sessions = t.labelled(), t.unlabelled(), t.sessions()
 
     def long(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
-        parts = [df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
-                           F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        # All metrics of a row are unpivoted together, so each summary is computed once.
+        return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
+                         *[F.col(m).cast("double").alias(m) for m in metrics]).unpivot(
+            ["section", "item"], metrics, "metric", "value")
 
     base = prof.portfolio_baseline(labelled, unlabelled)
     sections = [

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from riskflow.operators import monitoring as mon
+from riskflow.operators.profiling import decile_lift
 from riskflow.plans.jobs import monitoring_tables
 
 
@@ -18,3 +19,10 @@ def test_monitoring_tables_compute_each_summary_once(spark):
     assert optimized(report).collectLeaves().size() == sum(optimized(s).collectLeaves().size() for s in summaries)
     got = {r.metric: r.value for r in report.where("report = 'kpis'").collect()}
     assert (got["scored_rows"], got["flagged_rows"], got["critical_rows"]) == (40, 20, 4)
+
+
+def test_decile_lift_ranks_its_rows_once(spark):
+    rows = spark.range(100).select(F.col("id").alias("TransactionID"), (F.col("id") >= 90).cast("int").alias("isFraud"))
+    lift = decile_lift(rows, F.col("TransactionID"))
+    assert "Window" not in optimized(lift).toString()
+    assert [(r.fraud_rate > 0, r.value_max) for r in lift.orderBy("decile").collect()][-1] == (True, 99)
